@@ -8,3 +8,11 @@ operators); ``kestrel.streaming`` holds the Structured Streaming jobs.
 """
 
 __all__ = ["jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python helpers (Pandas UDF bodies) with the tasks, so executors run them
+# even where the package is not installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

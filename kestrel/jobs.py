@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import billing, campaigns, events, orders, subscribers, tickets, usage_ingest
+from kestrel.plans import billing, campaigns, embeddings, events, orders, subscribers, tickets, usage_ingest
 from kestrel.plans import usage_reports as ur
 from kestrel.sources.tables import Tables
 
@@ -233,3 +233,21 @@ def event_conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 def event_props_parse(spark: SparkSession, base: str) -> DataFrame:
     return events.event_props_parse(Tables(spark, base).events)
+
+
+# Embeddings
+
+def embedding_nearest_neighbors(spark: SparkSession, base: str) -> DataFrame:
+    return embeddings.embedding_nearest_neighbors(Tables(spark, base).embeddings)
+
+
+def approx_similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    return embeddings.approx_similar_vectors(Tables(spark, base).embeddings)
+
+
+def embedding_knn_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return embeddings.embedding_knn_accuracy(Tables(spark, base).embeddings)
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return embeddings.embedding_clusters(Tables(spark, base).embeddings)

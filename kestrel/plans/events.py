@@ -149,7 +149,7 @@ def parse_event_props(events: DataFrame) -> DataFrame:
     """Events with ``k`` parsed from props (``_k``) and a ``_reason`` for rows that fail."""
     fast_k = F.when(
         F.col("props").rlike(_CANONICAL),
-        F.expr(f"try_cast(regexp_extract(props, '{_CANONICAL}', 1) AS BIGINT)"),
+        F.regexp_extract(F.col("props"), _CANONICAL, 1).try_cast("bigint"),
     )
     e = events.withColumn("_fast", fast_k)
     slow = F.when(F.col("_fast").isNull(), _parse_props_udf(F.col("props")))
