@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans import billing, campaigns, embeddings, events, orders, subscribers, tickets, usage_ingest
+from kestrel.plans import billing, call_graph, campaigns, embeddings, events, orders, subscribers
+from kestrel.plans import models, quality, tickets, usage_ingest
 from kestrel.plans import usage_reports as ur
-from kestrel.sources.tables import Tables
+from kestrel.sources.tables import SERVICE_TABLES, Tables
 
 
 def _clean(t: Tables) -> DataFrame:
@@ -251,3 +252,59 @@ def embedding_knn_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
     return embeddings.embedding_clusters(Tables(spark, base).embeddings)
+
+
+# Call graph
+
+def call_graph_degree(spark: SparkSession, base: str) -> DataFrame:
+    return call_graph.call_graph_degree(_clean(Tables(spark, base)))
+
+
+def call_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    return call_graph.call_graph_components(_clean(Tables(spark, base)))
+
+
+def call_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return call_graph.call_graph_pagerank(_clean(Tables(spark, base)))
+
+
+# Models
+
+def churn_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    return models.churn_model_scores(churn_feature_table(spark, base))
+
+
+def ticket_category_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return models.ticket_category_classifier(Tables(spark, base).support_tickets)
+
+
+def subscriber_usage_clusters(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return models.subscriber_usage_clusters(_clean(t), t.subscribers)
+
+
+def daily_traffic_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return models.daily_traffic_forecast(_clean(t), t.cells)
+
+
+# Data quality and serving
+
+def _service_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    t = Tables(spark, base)
+    return {name: t[name] for name in SERVICE_TABLES}
+
+
+def table_profile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.table_profile(_service_tables(spark, base))
+
+
+def key_integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.key_integrity_audit(_service_tables(spark, base))
+
+
+def subscriber_360(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return subscribers.subscriber_360(
+        t.subscribers, t.subscriber_changes, _clean(t), t.invoices, t.support_tickets
+    )

@@ -435,3 +435,43 @@ SELECT t AS tenure_days, n AS n_at_risk, d AS n_events,
        exp(sum(ln(1 - d / n)) OVER (ORDER BY t)) AS survival
 FROM r
 """
+
+
+def subscriber_360(
+    subscribers: DataFrame, changes: DataFrame, clean: DataFrame, invoices: DataFrame, tickets: DataFrame
+) -> DataFrame:
+    """One serving row per current subscriber: state, December usage, open balance, tickets.
+
+    Every source is reduced to one row per subscriber before the joins.
+    """
+    current = subscriber_changes_merge(subscribers, changes).select("subscriber_id", "tariff_code", "home_region")
+    dec = (F.col("event_ts") >= ntz("2025-12-01 00:00:00")) & (F.col("event_ts") < ntz("2026-01-01 00:00:00"))
+    usage = clean.filter(dec).groupBy("subscriber_id").agg(
+        F.sum("volume_kb").alias("data_kb_dec"),
+        F.sum(F.when(F.col("kind") == "voice", F.col("duration_s"))).alias("voice_seconds_dec"),
+    )
+    status = F.lower(F.trim("status"))
+    owed = F.round(F.col("amount") * 100).cast("bigint") - F.coalesce(
+        F.round(F.col("paid_amount") * 100).cast("bigint"), F.lit(0)
+    )
+    balance = invoices.filter(status.isin("open", "disputed")).groupBy("subscriber_id").agg(
+        F.sum(owed).alias("open_balance_cents")
+    )
+    tix = tickets.filter(F.col("subscriber_id").isNotNull()).groupBy("subscriber_id").agg(
+        F.count(F.when(F.col("closed_ts").isNull(), 1)).alias("open_tickets"),
+        F.max("opened_ts").alias("last_ticket_ts"),
+    )
+    j = current.join(usage, "subscriber_id", "left").join(balance, "subscriber_id", "left").join(
+        tix, "subscriber_id", "left"
+    )
+    return j.select(
+        "subscriber_id", "tariff_code", "home_region",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ["data_kb_dec", "voice_seconds_dec", "open_balance_cents", "open_tickets"]],
+        "last_ticket_ts",
+    )
+
+
+def write_subscriber_360(profile: DataFrame, path: str) -> None:
+    """Refresh the serving table by overwrite (the profile is recomputed whole each run)."""
+    profile.write.mode("overwrite").parquet(path)
