@@ -20,6 +20,7 @@ from kestrel.functions.columns import (
     or_unknown,
 )
 from kestrel.operators.ranking import global_position
+from kestrel.plans.usage_ingest import CLEAN_USAGE_SQL
 
 INVOICE_STATUSES = ["paid", "open", "written_off", "disputed", "void"]
 AS_OF = "2026-02-01 00:00:00"
@@ -409,3 +410,22 @@ SELECT subscriber_id, recency_days, frequency, monetary_cents,
          || CAST(1 + floor(5 * (pm - 1) / n) AS INTEGER)::VARCHAR AS rfm
 FROM r
 """
+
+INVOICE_USAGE_RECONCILIATION_SQL = """
+WITH clean AS ({clean}),
+u AS (SELECT subscriber_id, date_trunc('month', event_ts) AS m,
+             sum(CAST(round(charge * 100) AS BIGINT)) AS usage_cents FROM clean GROUP BY ALL),
+f AS (SELECT s.subscriber_id, CAST(round(t.monthly_fee * 100) AS BIGINT) AS fee_cents
+      FROM subscribers s JOIN tariffs t ON s.tariff_code = t.tariff_code),
+i AS (SELECT * FROM invoices WHERE lower(trim(status)) <> 'void'
+        AND period_start >= TIMESTAMP '2025-01-01' AND period_start < TIMESTAMP '2026-01-01')
+SELECT i.invoice_id, i.subscriber_id, i.period_start, CAST(round(i.amount * 100) AS BIGINT) AS amount_cents,
+       f.fee_cents, CAST(coalesce(u.usage_cents, 0) AS BIGINT) AS usage_cents,
+       f.fee_cents + coalesce(u.usage_cents, 0) AS expected_cents,
+       CAST(round(i.amount * 100) AS BIGINT) - (f.fee_cents + coalesce(u.usage_cents, 0)) AS diff_cents,
+       CASE WHEN f.fee_cents IS NOT NULL
+            THEN abs(CAST(round(i.amount * 100) AS BIGINT) - (f.fee_cents + coalesce(u.usage_cents, 0))) > 100 END
+         AS mismatch
+FROM i LEFT JOIN f ON i.subscriber_id = f.subscriber_id
+LEFT JOIN u ON i.subscriber_id = u.subscriber_id AND u.m = date_trunc('month', i.period_start)
+""".replace("{clean}", CLEAN_USAGE_SQL)

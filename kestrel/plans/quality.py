@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.sources.tables import SERVICE_TABLES
+from kestrel.sources.tables import SCHEMAS, SERVICE_TABLES
 
 # (child table, child column, parent table, parent column) reference checks.
 REFERENCE_CHECKS = [
@@ -22,6 +22,19 @@ REFERENCE_CHECKS = [
 ]
 
 
+# First (key) column of each service table, checked for duplicates.
+SERVICE_KEYS = [
+    ("tariffs", "tariff_code"),
+    ("cells", "cell_id"),
+    ("subscribers", "subscriber_id"),
+    ("subscriber_changes", "change_id"),
+    ("usage_records", "record_id"),
+    ("invoices", "invoice_id"),
+    ("campaign_contacts", "contact_id"),
+    ("support_tickets", "ticket_id"),
+]
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """(table_name, column_name, spark_type, n_rows, n_nulls, n_distinct) for one table, in one
     aggregation pass over it."""
@@ -83,18 +96,35 @@ def key_integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         _reference_check(tables[c], cc, tables[p], pc, f"{c}.{cc}->{p}.{pc}")
         for c, cc, p, pc in REFERENCE_CHECKS
     ]
-    for t in SERVICE_TABLES:
-        first = tables[t].columns[0]
+    for t, first in SERVICE_KEYS:
         checks.append(_duplicate_check(tables[t], first, f"{t}.{first}"))
     return reduce(DataFrame.unionByName, checks)
 
 
-def _profile_sql(t: str, cols: list[tuple[str, str]]) -> str:
-    parts = [
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS spark_type, count(*) AS n_rows, "
-        f"count(*) - count(\"{c}\") AS n_nulls, count(DISTINCT \"{c}\") AS n_distinct FROM {t}"
-        for c, ty in cols
-    ]
+def _columns_of(ddl: str) -> list[tuple[str, str]]:
+    cols, depth, cur = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            name, ty = cur.strip().split(" ", 1)
+            cols.append((name, ty.strip().upper()))
+            cur = ""
+        else:
+            cur += ch
+    return cols
+
+
+def table_profile_sql() -> str:
+    parts = []
+    for t in SERVICE_TABLES:
+        for c, ty in _columns_of(SCHEMAS[t]):
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS spark_type, count(*) AS n_rows, "
+                f"count(*) - count({c}) AS n_nulls, count(DISTINCT {c}) AS n_distinct FROM {t}"
+            )
     return "\nUNION ALL\n".join(parts)
 
 
@@ -110,4 +140,17 @@ def key_integrity_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-KEY_INTEGRITY_REFERENCE_SQL = key_integrity_sql()
+def duplicate_sql() -> str:
+    parts = []
+    for t, col in SERVICE_KEYS:
+        parts.append(
+            f"SELECT '{t}.{col}' AS check_name, 'duplicate' AS check_kind, CAST(sum(c) AS BIGINT) AS n_checked, "
+            f"CAST(coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) AS BIGINT) AS n_bad, "
+            f"count(*) FILTER (WHERE c > 1) AS n_bad_keys FROM (SELECT {col}, count(*) AS c FROM {t} GROUP BY {col})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = table_profile_sql()
+
+KEY_INTEGRITY_AUDIT_SQL = key_integrity_sql() + "\nUNION ALL\n" + duplicate_sql()

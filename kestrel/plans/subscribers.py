@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import floor_days_between, month_start, ntz, or_unknown
 from kestrel.functions.stats import chi2_p
 from kestrel.operators.dedup import keep_first
+from kestrel.plans.usage_ingest import CLEAN_USAGE_SQL
 
 SNAPSHOT_TS = "2026-01-01 00:00:00"
 TRACKED = ["tariff_code", "home_region", "email"]
@@ -475,3 +476,27 @@ def subscriber_360(
 def write_subscriber_360(profile: DataFrame, path: str) -> None:
     """Refresh the serving table by overwrite (the profile is recomputed whole each run)."""
     profile.write.mode("overwrite").parquet(path)
+
+
+CHURN_FEATURE_TABLE_SQL = """
+WITH clean AS ({clean}),
+u AS (SELECT subscriber_id, count(*) FILTER (WHERE kind = 'voice') AS n_voice,
+             coalesce(sum(duration_s) FILTER (WHERE kind = 'voice'), 0) / 60.0 AS voice_minutes,
+             count(*) FILTER (WHERE kind = 'data') AS n_data,
+             coalesce(sum(volume_kb) FILTER (WHERE kind = 'data'), 0) / 1024.0 AS data_mb,
+             count(DISTINCT other_party_id) FILTER (WHERE other_party_id <> subscriber_id) AS distinct_contacts
+      FROM clean GROUP BY ALL),
+t AS (SELECT subscriber_id, count(*) AS n_tickets FROM support_tickets WHERE subscriber_id IS NOT NULL GROUP BY ALL),
+b AS (SELECT subscriber_id, count(*) AS n_late_bills FROM invoices
+      WHERE lower(trim(status)) <> 'void'
+        AND (paid_ts > due_ts OR (paid_ts IS NULL AND due_ts < TIMESTAMP '2026-02-01')) GROUP BY ALL)
+SELECT s.subscriber_id, coalesce(tariff_code, 'UNKNOWN') AS tariff_code,
+       CAST(floor((epoch_us(coalesce(ended_ts, TIMESTAMP '2026-01-01')) - epoch_us(signup_ts)) / 86400000000) AS INTEGER)
+         AS tenure_days,
+       coalesce(n_voice, 0) AS n_voice, coalesce(voice_minutes, 0.0) AS voice_minutes,
+       coalesce(n_data, 0) AS n_data, coalesce(data_mb, 0.0) AS data_mb,
+       coalesce(distinct_contacts, 0) AS distinct_contacts, coalesce(n_tickets, 0) AS n_tickets,
+       coalesce(n_late_bills, 0) AS n_late_bills, CAST(ended_ts IS NOT NULL AS INTEGER) AS churned
+FROM subscribers s LEFT JOIN u ON s.subscriber_id = u.subscriber_id
+LEFT JOIN t ON s.subscriber_id = t.subscriber_id LEFT JOIN b ON s.subscriber_id = b.subscriber_id
+""".replace("{clean}", CLEAN_USAGE_SQL)
