@@ -29,15 +29,30 @@ NEIGHBOR_SCHEMA = StructType(
 TIE_DECIMALS = 12
 
 
+def _unit_rows(batches):
+    for pdf in batches:
+        keep_id, keep_v = [], []
+        for vid, vec in zip(pdf["vec_id"], pdf["embedding"]):
+            if vec is None:
+                continue
+            x = np.asarray(vec, dtype=np.float64)
+            if x.size == 0 or np.isnan(x).any():
+                continue
+            n = float(np.sqrt(x @ x))
+            if n > 0:
+                keep_id.append(vid)
+                keep_v.append((x / n).tolist())
+        yield pd.DataFrame({"vec_id": pd.Series(keep_id, dtype="int64"), "v": keep_v})
+
+
 def unit_vectors(embeddings: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
-    """(vec_id, v): each non-null, nonzero vector scaled to length 1, as doubles."""
-    sq = F.aggregate(F.transform(vec_col, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda a, b: a + b)
-    e = embeddings.filter(F.col(vec_col).isNotNull()).withColumn("_norm", F.sqrt(sq))
-    e = e.filter(F.col("_norm") > 0)
-    return e.select(
-        F.col(id_col).alias("vec_id"),
-        F.transform(vec_col, lambda x: x.cast("double") / F.col("_norm")).alias("v"),
-    )
+    """(vec_id, v): every vector with a positive norm scaled to length 1, as doubles.
+
+    Null vectors, vectors with a missing element and zero vectors have no direction and are
+    left out. Scaling runs per Arrow batch in NumPy, once per vector.
+    """
+    src = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vec_col).alias("embedding"))
+    return src.mapInPandas(_unit_rows, "vec_id BIGINT, v ARRAY<DOUBLE>")
 
 
 def block_top_k(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
