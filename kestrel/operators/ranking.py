@@ -12,13 +12,18 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add the 1-based position of each row in a total order over the whole DataFrame.
 
     A window without ``partitionBy`` would sort everything in one task. Instead the rows are
-    range-partitioned on the order (a sampled, parallel sort), numbered inside each range, and
-    shifted by the row counts of the earlier ranges. The count table has one row per range, so
-    it is safe to broadcast. ``order`` must be a total order (end with a unique column).
+    range-partitioned on the order (one sampled, parallel shuffle), sorted inside each range,
+    numbered by their offset inside the range, and shifted by the row counts of the earlier
+    ranges. The count table has one row per range, so it is safe to broadcast. ``order`` must be
+    a total order (end with a unique column).
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range").orderBy(*order)
-    ranged = ranged.withColumn("_local", F.row_number().over(in_range))
+    ranged = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", F.spark_partition_id())
+        # The id's lower 33 bits count rows within the partition, in the sorted order.
+        .withColumn("_local", (F.monotonically_increasing_id() % F.lit(1 << 33)) + 1)
+    )
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

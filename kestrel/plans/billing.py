@@ -286,30 +286,34 @@ def bill_regression_frame(invoices: DataFrame, clean: DataFrame) -> DataFrame:
 def usage_bill_regression(spark: SparkSession, invoices: DataFrame, clean: DataFrame) -> DataFrame:
     """OLS of bill amount on voice minutes, data GB and SMS count, with classical errors.
 
-    Spark ML's normal-equation solver aggregates X'X and X'y on the executors; only the 4x4
-    system reaches the driver.
+    One aggregation pass collects X'X, X'y, y'y and n on the executors; only that 4x4 system
+    reaches the driver. The residual sum of squares follows from the same sums
+    (y'y - 2 b'X'y + b'X'X b).
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    import numpy as np
 
     terms = ["voice_minutes", "data_gb", "n_sms"]
-    frame = VectorAssembler(inputCols=terms, outputCol="features").transform(
-        bill_regression_frame(invoices, clean)
-    )
-    model = LinearRegression(
-        featuresCol="features", labelCol="y", solver="normal", regParam=0.0,
-        standardization=False, fitIntercept=True,
-    ).fit(frame)
-    s = model.summary
-    coef = [model.intercept, *model.coefficients.toArray().tolist()]
-    # Spark lists the intercept's error and t value last.
-    se = list(s.coefficientStandardErrors)
-    tv = list(s.tValues)
-    se = [se[-1], *se[:-1]]
-    tv = [tv[-1], *tv[:-1]]
+    cols = ["_one", *terms]
+    frame = bill_regression_frame(invoices, clean).withColumn("_one", F.lit(1.0))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs = [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"xx{i}{j}") for i, j in pairs]
+    aggs += [F.sum(F.col(c) * F.col("y")).alias(f"xy{i}") for i, c in enumerate(cols)]
+    aggs.append(F.sum(F.col("y") * F.col("y")).alias("yy"))
+    aggs.append(F.count(F.lit(1)).alias("n"))
+    row = frame.agg(*aggs).first()
+    k = len(cols)
+    xtx = np.zeros((k, k))
+    for i, j in pairs:
+        xtx[i, j] = xtx[j, i] = row[f"xx{i}{j}"] or 0.0
+    xty = np.array([row[f"xy{i}"] or 0.0 for i in range(k)])
+    n = int(row["n"])
+    beta = np.linalg.solve(xtx, xty)
+    rss = max(float(row["yy"] or 0.0) - 2.0 * float(beta @ xty) + float(beta @ xtx @ beta), 0.0)
+    cov = np.linalg.inv(xtx) * (rss / (n - k))
+    se = np.sqrt(np.diag(cov))
     rows = [
-        (name, float(c), float(e), float(t), int(s.numInstances))
-        for name, c, e, t in zip(["intercept", *terms], coef, se, tv)
+        (name, float(b), float(e), float(b / e), n)
+        for name, b, e in zip(["intercept", *terms], beta, se)
     ]
     return spark.createDataFrame(
         rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, t_value DOUBLE, n_obs BIGINT"
