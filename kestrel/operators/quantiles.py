@@ -1,39 +1,73 @@
-"""Exact per-group order statistics.
+"""Exact per-group order statistics without sorting whole groups.
 
-Equal values are collapsed first (``groupBy(group, value).count()``), so the sort that ranks
-values runs over distinct values only and spills to disk when a group is large.
+Nearest-rank quantiles are found in two passes:
+
+1. ``percentile_approx`` (mergeable sketches, no group is ever gathered) brackets each target
+   rank: its rank error is at most n / accuracy, so the values at q -/+ 2/accuracy enclose the
+   exact answer.
+2. Only the rows inside the bracket are ranked exactly, after counting the rows below it.
+
+A group whose bracket does not hold the target rank (the sketch bound makes this a safeguard,
+not an expected path) is ranked over all of its rows, so the result is always exact.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ACCURACY = 10_000
+
+
+def _target_rank(q: float) -> F.Column:
+    # k = ceil(q * n), at least 1, in exact decimal arithmetic.
+    k = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(str(q)).cast("decimal(38,18)"))
+    return F.greatest(F.lit(1), k.cast("bigint"))
+
+
+def _nth_value(rows: DataFrame, group: Sequence[str], value: str, rank_col: str) -> DataFrame:
+    """Per group, the ``rank_col``-th smallest ``value`` among ``rows`` (which carry the rank)."""
+    counted = rows.groupBy(*group, value, rank_col).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counted.withColumn("_cum", F.sum("_c").over(w))
+    return cum.groupBy(*group).agg(F.min(F.when(F.col("_cum") >= F.col(rank_col), F.col(value))).alias("_v"))
+
 
 def nearest_rank(
-    df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float]
+    df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float], accuracy: int = ACCURACY
 ) -> DataFrame:
     """Nearest-rank quantiles: the smallest value with at least ``q`` of the group at or below.
 
     Returns one row per group with one column per entry of ``qs`` (name -> q).
     """
-    counted = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*group))
+    data = df.select(*group, value).filter(F.col(value).isNotNull())
+    slack = 2.0 / accuracy
+    probes = []
+    for q in qs.values():
+        probes += [max(0.0, q - slack), min(1.0, q + slack)]
+    sketch = data.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, probes, accuracy).alias("_b"),
     )
-    aggs = []
-    for name, q in qs.items():
-        # rank k = ceil(q * n), at least 1; computed exactly as an integer ceiling.
-        num, den = _as_fraction(q)
-        k = F.greatest(F.lit(1), F.expr(f"CAST(ceil(_n * {num} / {den}) AS BIGINT)"))
-        aggs.append(F.min(F.when(F.col("_cum") >= k, F.col(value))).alias(name))
-    return counted.groupBy(*group).agg(*aggs)
-
-
-def _as_fraction(q: float) -> tuple[int, int]:
-    den = 10 ** max(0, -int(math.floor(math.log10(q))) + 6) if q > 0 else 1
-    return round(q * den), den
+    results = []
+    for i, (name, q) in enumerate(qs.items()):
+        b = sketch.select(
+            *group, "_n", F.col("_b")[2 * i].alias("_lo"), F.col("_b")[2 * i + 1].alias("_hi")
+        ).withColumn("_k", _target_rank(q))
+        j = data.join(b, list(group))
+        tally = j.groupBy(*group).agg(
+            F.first("_k").alias("_k"),
+            F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
+            F.count(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), 1)).alias("_inside"),
+        )
+        ok = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
+        good = tally.filter(ok).select(*group, (F.col("_k") - F.col("_below")).alias("_r"))
+        bad = tally.filter(~ok).select(*group, F.col("_k").alias("_r"))
+        inside = j.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).select(*group, value)
+        fast = _nth_value(inside.join(good, list(group)), group, value, "_r")
+        slow = _nth_value(data.join(bad, list(group)), group, value, "_r")
+        results.append(fast.unionByName(slow).withColumnRenamed("_v", name))
+    return reduce(lambda a, b: a.join(b, list(group), "full"), results)

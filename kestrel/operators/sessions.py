@@ -2,9 +2,9 @@
 
 A plain ``lag`` over ``partitionBy(key)`` puts every row of a key in one task, which fails when
 one key (a fleet account, a bot) holds a large share of the data. Here rows are first split into
-(key, day) buckets; the gap test and the session start are computed inside each bucket, and the
+(key, hour) buckets; the gap test and the session start are computed inside each bucket, and the
 only cross-bucket information — the last timestamp and the last session start of earlier
-buckets — comes from a per-bucket summary that has at most one row per key and day.
+buckets — comes from a per-bucket summary that has at most one row per key and hour.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import micros_between
+from kestrel.functions.columns import hour_start, micros_between
 
 
 def assign_sessions(
@@ -31,7 +31,7 @@ def assign_sessions(
     after the previous row (rows ordered by ``ts`` then ``tiebreak``).
     """
     gap_us = gap_seconds * 1_000_000
-    b = df.withColumn("_bucket", F.to_date(F.col(ts)))
+    b = df.withColumn("_bucket", hour_start(F.col(ts)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     b = b.withColumn("_prev", F.lag(ts).over(in_bucket))
 
