@@ -14,7 +14,6 @@ not an expected path) is ranked over all of its rows, so the result is always ex
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,21 +27,16 @@ def _target_rank(q: float) -> F.Column:
     return F.greatest(F.lit(1), k.cast("bigint"))
 
 
-def _nth_value(rows: DataFrame, group: Sequence[str], value: str, rank_col: str) -> DataFrame:
-    """Per group, the ``rank_col``-th smallest ``value`` among ``rows`` (which carry the rank)."""
-    counted = rows.groupBy(*group, value, rank_col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counted.withColumn("_cum", F.sum("_c").over(w))
-    return cum.groupBy(*group).agg(F.min(F.when(F.col("_cum") >= F.col(rank_col), F.col(value))).alias("_v"))
-
-
 def nearest_rank(
     df: DataFrame, group: Sequence[str], value: str, qs: dict[str, float], accuracy: int = ACCURACY
 ) -> DataFrame:
     """Nearest-rank quantiles: the smallest value with at least ``q`` of the group at or below.
 
-    Returns one row per group with one column per entry of ``qs`` (name -> q).
+    Returns one row per group with one column per entry of ``qs`` (name -> q). The input is
+    read three times: once for the sketch, once for the bracketed ranking (rows outside a
+    bracket collapse map-side into one counted row per group) and once for the safeguard.
     """
+    group = list(group)
     data = df.select(*group, value).filter(F.col(value).isNotNull())
     slack = 2.0 / accuracy
     probes = []
@@ -52,22 +46,42 @@ def nearest_rank(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, probes, accuracy).alias("_b"),
     )
-    results = []
-    for i, (name, q) in enumerate(qs.items()):
-        b = sketch.select(
-            *group, "_n", F.col("_b")[2 * i].alias("_lo"), F.col("_b")[2 * i + 1].alias("_hi")
-        ).withColumn("_k", _target_rank(q))
-        j = data.join(b, list(group))
-        tally = j.groupBy(*group).agg(
-            F.first("_k").alias("_k"),
-            F.count(F.when(F.col(value) < F.col("_lo"), 1)).alias("_below"),
-            F.count(F.when((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")), 1)).alias("_inside"),
-        )
-        ok = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
-        good = tally.filter(ok).select(*group, (F.col("_k") - F.col("_below")).alias("_r"))
-        bad = tally.filter(~ok).select(*group, F.col("_k").alias("_r"))
-        inside = j.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).select(*group, value)
-        fast = _nth_value(inside.join(good, list(group)), group, value, "_r")
-        slow = _nth_value(data.join(bad, list(group)), group, value, "_r")
-        results.append(fast.unionByName(slow).withColumnRenamed("_v", name))
-    return reduce(lambda a, b: a.join(b, list(group), "full"), results)
+    brackets = sketch.select(
+        *group,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_qi"),
+                        F.col("_b")[2 * i].alias("_lo"),
+                        F.col("_b")[2 * i + 1].alias("_hi"),
+                        _target_rank(q).alias("_k"),
+                    )
+                    for i, q in enumerate(qs.values())
+                ]
+            )
+        ).alias("_s"),
+    ).select(*group, "_s.*")
+    j = data.join(brackets, group)
+    tag = F.when(F.col(value) < F.col("_lo"), 0).when(F.col(value) > F.col("_hi"), 2).otherwise(1)
+    keyed = j.select(*group, "_qi", "_k", tag.alias("_tag"), F.when(tag == 1, F.col(value)).alias("_v"))
+    picked = _pick(keyed.groupBy(*group, "_qi", "_k", "_tag", "_v").agg(F.count(F.lit(1)).alias("_c")),
+                   group, ["_tag", "_v"])
+    fast = picked.filter(F.col("_tag") == 1).select(*group, "_qi", "_v")
+    # Safeguard: a target rank outside its bracket is ranked over all rows of its group.
+    bad = picked.filter(F.col("_tag") != 1).select(*group, "_qi", "_k")
+    slow_rows = data.join(bad, group).groupBy(*group, "_qi", "_k", F.col(value).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    slow = _pick(slow_rows, group, ["_v"]).select(*group, "_qi", "_v")
+    both = fast.unionByName(slow)
+    return both.groupBy(*group).agg(
+        *[F.max(F.when(F.col("_qi") == i, F.col("_v"))).alias(name) for i, name in enumerate(qs)]
+    )
+
+
+def _pick(counted: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """The row where the running count first reaches ``_k`` within each (group, quantile)."""
+    w = Window.partitionBy(*group, "_qi").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counted.withColumn("_cum", F.sum("_c").over(w))
+    return cum.filter((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
