@@ -14,31 +14,43 @@ from kestrel.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iter: int = 200) -> DataFrame:
+                         max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
     """(node, component_id, component_size): the id is the smallest node of the component.
 
     Min-label propagation: every node repeatedly takes the smallest label among itself and its
     neighbours until no label changes; the number of rounds is bounded by the graph diameter.
-    Each round's labels are checkpointed, so the plan stays one round deep.
+    Each round reads the previous labels once (self-loops carry a node's own label), so the
+    plan grows by one join per round; rounds are cached and checkpointed every few rounds.
+    Labels only decrease, so an unchanged label sum means no label changed.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.repartition("b").checkpoint()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_iter):
-        offers = und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-        best = offers.groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("m"))
-        new = labels.join(best, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-        ).checkpoint()
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    nodes = e.select(F.col("a").alias("n")).union(e.select(F.col("b").alias("n"))).distinct()
+    adj = (
+        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .unionByName(nodes.select(F.col("n").alias("a"), F.col("n").alias("b")))
+        .distinct()
+        .repartition("b")
+        .checkpoint()
+    )
+    labels = adj.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    history = []
+    for i in range(max_iter):
+        new = (
+            adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.min("nl").alias("label"))
+        )
+        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        history.append(labels)
+        labels = new
+        if new_total == total:
             break
+        total = new_total
+    for old in history:
+        old.unpersist()
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(size, "label").select(
         "node", F.col("label").alias("component_id"), "component_size"
