@@ -308,3 +308,8 @@ def subscriber_360(spark: SparkSession, base: str) -> DataFrame:
     return subscribers.subscriber_360(
         t.subscribers, t.subscriber_changes, _clean(t), t.invoices, t.support_tickets
     )
+
+
+def arpu_by_tenure_band(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return billing.arpu_by_tenure_band(t.invoices, t.subscribers)

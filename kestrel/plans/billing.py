@@ -433,3 +433,55 @@ SELECT i.invoice_id, i.subscriber_id, i.period_start, CAST(round(i.amount * 100)
 FROM i LEFT JOIN f ON i.subscriber_id = f.subscriber_id
 LEFT JOIN u ON i.subscriber_id = u.subscriber_id AND u.m = date_trunc('month', i.period_start)
 """.replace("{clean}", CLEAN_USAGE_SQL)
+
+
+# Tenure bands (years of tenure at the snapshot, lower bound inclusive) and their labels.
+TENURE_BANDS = [(0, "0-1y"), (1, "1-2y"), (2, "2-5y"), (5, "5y+")]
+
+
+def arpu_by_tenure_band(invoices: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """2025 billed revenue per tenure band and tariff: subscribers, bills and ARPU per bill.
+
+    Tenure is measured from signup to contract end or to the 2026-01-01 snapshot; subscribers
+    missing from the snapshot fall into band 'UNKNOWN'. Used to price retention offers.
+    """
+    bills = (
+        billed(invoices)
+        .filter(_period_in_2025())
+        .groupBy("subscriber_id", "period_start")
+        .agg(F.sum(cents("amount")).alias("bill_cents"))
+    )
+    years = floor_days_between(
+        F.coalesce(F.col("ended_ts"), ntz("2026-01-01 00:00:00")), F.col("signup_ts")
+    ) / F.lit(365.25)
+    band = F.lit(None).cast("string")
+    for low, label in TENURE_BANDS:
+        band = F.when(years >= low, F.lit(label)).otherwise(band)
+    subs = subscribers.select("subscriber_id", band.alias("tenure_band"), "tariff_code")
+    j = bills.join(subs, "subscriber_id", "left").select(
+        "subscriber_id", "bill_cents",
+        F.coalesce("tenure_band", F.lit("UNKNOWN")).alias("tenure_band"),
+        or_unknown("tariff_code").alias("tariff_code"),
+    )
+    return j.groupBy("tenure_band", "tariff_code").agg(
+        F.countDistinct("subscriber_id").alias("n_subscribers"),
+        F.count(F.lit(1)).alias("n_bills"),
+        F.sum("bill_cents").cast("bigint").alias("billed_cents"),
+    ).withColumn("arpu", F.col("billed_cents") / 100.0 / F.col("n_bills"))
+
+
+ARPU_BY_TENURE_BAND_SQL = f"""
+WITH b AS (SELECT subscriber_id, period_start, sum(CAST(round(amount * 100) AS BIGINT)) AS c
+           FROM ({BILLED}) WHERE period_start >= TIMESTAMP '2025-01-01' AND period_start < TIMESTAMP '2026-01-01'
+           GROUP BY ALL),
+s AS (SELECT subscriber_id, tariff_code,
+             floor((epoch_us(coalesce(ended_ts, TIMESTAMP '2026-01-01')) - epoch_us(signup_ts)) / 86400000000)
+               / 365.25 AS y FROM subscribers)
+SELECT CASE WHEN s.subscriber_id IS NULL OR y IS NULL OR y < 0 THEN 'UNKNOWN' WHEN y >= 5 THEN '5y+'
+            WHEN y >= 2 THEN '2-5y' WHEN y >= 1 THEN '1-2y' ELSE '0-1y' END AS tenure_band,
+       coalesce(s.tariff_code, 'UNKNOWN') AS tariff_code,
+       count(DISTINCT b.subscriber_id) AS n_subscribers, count(*) AS n_bills,
+       CAST(sum(c) AS BIGINT) AS billed_cents, sum(c) / 100.0 / count(*) AS arpu
+FROM b LEFT JOIN s ON b.subscriber_id = s.subscriber_id
+GROUP BY ALL
+"""
