@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import (
     cents,
     hour_start,
-    micros_between,
     month_start,
     ntz,
     or_unknown,
     seconds_between,
 )
-from kestrel.operators.calendar import day_spine, month_spine
+from kestrel.operators.calendar import day_spine
 from kestrel.operators.quantiles import nearest_rank
 from kestrel.operators.sessions import assign_sessions
 from kestrel.plans.usage_ingest import CLEAN_USAGE_SQL, USAGE_KINDS
