@@ -71,11 +71,15 @@ def lineitem_price_trend(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def part_pair_association(lineitem: DataFrame, min_support: int = 2) -> DataFrame:
+def part_pair_association(lineitem: DataFrame, min_support: int = 2, large_basket: int = 1000) -> DataFrame:
     """Association rules between parts bought in the same order: support, confidence, lift.
 
     A pair can only reach ``min_support`` baskets if each part does, so rare parts are pruned
-    (Apriori) before baskets are paired, which keeps the pair expansion small.
+    (Apriori) first. Pairs are then enumerated inside baskets of at most ``large_basket`` items
+    only. A larger basket never has its items paired with each other: it adds to the support of
+    the candidate pairs through membership joins, and pairs seen only in large baskets are
+    enumerated over the items that occur in two or more large baskets (no pair of a single hot
+    basket can reach a support of two on its own).
     """
     baskets = lineitem.select(
         F.col("l_orderkey").alias("basket"), F.col("l_partkey").alias("item")
@@ -84,15 +88,40 @@ def part_pair_association(lineitem: DataFrame, min_support: int = 2) -> DataFram
     item_count = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
     frequent = item_count.filter(F.col("item_baskets") >= min_support)
     fb = baskets.join(frequent.select("item"), "item")
-    a = fb.select("basket", F.col("item").alias("antecedent"))
-    c = fb.select("basket", F.col("item").alias("consequent"))
-    pairs = (
-        a.join(c, "basket")
-        .filter(F.col("antecedent") != F.col("consequent"))
+    size = fb.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
+    fb = fb.join(size, "basket")
+    small = fb.filter(F.col("_size") <= large_basket).select("basket", "item")
+    large = fb.filter(F.col("_size") > large_basket).select("basket", "item")
+
+    def pairs_within(rows: DataFrame) -> DataFrame:
+        a = rows.select("basket", F.col("item").alias("antecedent"))
+        c = rows.select("basket", F.col("item").alias("consequent"))
+        return a.join(c, "basket").filter(F.col("antecedent") != F.col("consequent"))
+
+    from_small = pairs_within(small).groupBy("antecedent", "consequent").agg(
+        F.count(F.lit(1)).alias("_s")
+    )
+    # Large baskets holding both parts of a candidate pair.
+    la = large.select("basket", F.col("item").alias("antecedent"))
+    lc = large.select("basket", F.col("item").alias("consequent"))
+    in_large = (
+        from_small.select("antecedent", "consequent")
+        .join(la, "antecedent")
+        .join(lc, ["basket", "consequent"])
+        .groupBy("antecedent", "consequent")
+        .agg(F.count(F.lit(1)).alias("_l"))
+    )
+    candidates = from_small.join(in_large, ["antecedent", "consequent"], "left").select(
+        "antecedent", "consequent", (F.col("_s") + F.coalesce(F.col("_l"), F.lit(0))).alias("support")
+    )
+    shared = large.groupBy("item").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2)
+    large_only = (
+        pairs_within(large.join(shared.select("item"), "item"))
         .groupBy("antecedent", "consequent")
         .agg(F.count(F.lit(1)).alias("support"))
-        .filter(F.col("support") >= min_support)
+        .join(from_small.select("antecedent", "consequent"), ["antecedent", "consequent"], "left_anti")
     )
+    pairs = candidates.unionByName(large_only).filter(F.col("support") >= min_support)
     ia = frequent.select(F.col("item").alias("antecedent"), F.col("item_baskets").alias("na"))
     ic = frequent.select(F.col("item").alias("consequent"), F.col("item_baskets").alias("nc"))
     out = pairs.join(ia, "antecedent").join(ic, "consequent")

@@ -69,3 +69,36 @@ def test_global_position_and_top_k(spark):
         members = sorted([r for r in rows if r[0] % 7 == g], key=lambda r: (-r[1], r[0]))[:3]
         exp += [(g, i + 1, r[0]) for i, r in enumerate(members)]
     assert got == sorted(exp)
+
+
+def test_basket_pairs_with_a_hot_basket(spark):
+    import itertools
+
+    from kestrel.plans.orders import part_pair_association
+
+    rng = random.Random(11)
+    rows = [(0, p) for p in range(60)]  # one hot order holding many parts
+    rows += [(1, p) for p in range(40, 70)]  # a second large order overlapping it
+    rows += [(o, rng.randint(0, 80)) for o in range(2, 300) for _ in range(rng.randint(1, 4))]
+    rows += [(7, None)]
+    df = spark.createDataFrame(
+        [(o, p, 1.0) for o, p in rows], "l_orderkey BIGINT, l_partkey BIGINT, l_quantity DOUBLE"
+    )
+    got = {(r.antecedent, r.consequent): (r.support, r.confidence, r.lift)
+           for r in part_pair_association(df, large_basket=10).collect()}
+    baskets = {}
+    for o, p in rows:
+        if p is not None:
+            baskets.setdefault(o, set()).add(p)
+    n = len(baskets)
+    item_n = {}
+    pair_n = {}
+    for items in baskets.values():
+        for i in items:
+            item_n[i] = item_n.get(i, 0) + 1
+        for a, b in itertools.permutations(items, 2):
+            pair_n[(a, b)] = pair_n.get((a, b), 0) + 1
+    exp = {k: (v, v / item_n[k[0]], (v / item_n[k[0]]) / (item_n[k[1]] / n)) for k, v in pair_n.items() if v >= 2}
+    assert set(got) == set(exp)
+    for k, (s, c, li) in exp.items():
+        assert got[k][0] == s and math.isclose(got[k][1], c) and math.isclose(got[k][2], li)
