@@ -95,15 +95,19 @@ def usage_reject_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_usage(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_clean_usage(
+    raw: DataFrame, clean_path: str, quarantine_path: str, rows_per_file: int = 5_000_000
+) -> None:
     """Write clean usage partitioned by ``event_date`` and the quarantine beside it.
 
-    Both writes replace the whole target, so running the job again after a stop gives the same
-    tables, never duplicates.
+    Rows are range-partitioned on (event_date, record_id): every task writes one contiguous
+    slice of days, so a day is spread over as many evenly sized tasks as its volume needs and
+    no task holds a whole day. Both writes replace the whole target, so running the job again
+    after a stop gives the same tables, never duplicates.
     """
-    clean_usage(raw).repartition("event_date").write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(clean_path)
+    clean_usage(raw).repartitionByRange("event_date", "record_id").write.mode("overwrite").option(
+        "maxRecordsPerFile", rows_per_file
+    ).partitionBy("event_date").parquet(clean_path)
     usage_quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
 
 

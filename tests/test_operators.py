@@ -102,3 +102,19 @@ def test_basket_pairs_with_a_hot_basket(spark):
     assert set(got) == set(exp)
     for k, (s, c, li) in exp.items():
         assert got[k][0] == s and math.isclose(got[k][1], c) and math.isclose(got[k][2], li)
+
+
+def test_clean_usage_write_is_repeatable(spark, sf001):
+    import tempfile
+
+    from kestrel.plans.usage_ingest import clean_usage, write_clean_usage
+    from kestrel.sources.tables import Tables
+
+    raw = Tables(spark, sf001).usage_records
+    out = tempfile.mkdtemp(prefix="clean-")
+    for _ in range(2):  # a rerun replaces, never appends
+        write_clean_usage(raw, f"{out}/clean", f"{out}/quarantine")
+    back = spark.read.parquet(f"{out}/clean")
+    assert back.count() == clean_usage(raw).count()
+    assert back.select("record_id").distinct().count() == back.count()
+    assert spark.read.parquet(f"{out}/quarantine").filter(F.col("reject_reason").isNull()).count() == 0
