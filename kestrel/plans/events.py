@@ -142,7 +142,7 @@ def _parse_props_udf(props: pd.Series) -> pd.DataFrame:
 
 
 # Canonical documents such as {"k": 69} are parsed on the JVM; only the rest goes to Python.
-_CANONICAL = r'^[ \t\n\r]*\{[ \t\n\r]*"k"[ \t\n\r]*:[ \t\n\r]*(-?(0|[1-9][0-9]{0,18}))[ \t\n\r]*\}[ \t\n\r]*$'
+_CANONICAL = r'^[ \t\n\r]*\{[ \t\n\r]*"k"[ \t\n\r]*:[ \t\n\r]*(-?(0|[1-9][0-9]{0,18}))[ \t\n\r]*\}[ \t\n\r]*\z'
 
 
 def parse_event_props(events: DataFrame) -> DataFrame:

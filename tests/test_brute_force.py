@@ -124,7 +124,8 @@ def test_props_parse_made_up_documents(spark):
 
     # Made-up property documents, valid and broken.
     docs = ['{"k": 69}', '{"k":-0}', '{ "k" : 12 , "x": 1}', '{"k": 1.0}', '{"k": 1e3}', '{"k": "7"}',
-            '[1]', '{"j": 1}', '{"k": 9223372036854775808}', 'nope', None, '{"k": 007}', '{"k": true}']
+            '[1]', '{"j": 1}', '{"k": 9223372036854775808}', 'nope', None, '{"k": 007}', '{"k": true}',
+            '{"k": 5}\u2028']
     df = spark.createDataFrame([(i, None, None, None, None, d) for i, d in enumerate(docs)],
                                "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, "
                                "value DOUBLE, props STRING")
