@@ -78,6 +78,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     nodes = nodes.checkpoint()
     n, n_dangling = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dmass = n_dangling / n
     for _ in range(max_iter):

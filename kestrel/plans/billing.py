@@ -305,14 +305,16 @@ def usage_bill_regression(spark: SparkSession, invoices: DataFrame, clean: DataF
         xtx[i, j] = xtx[j, i] = row[f"xx{i}{j}"] or 0.0
     xty = np.array([row[f"xy{i}"] or 0.0 for i in range(k)])
     n = int(row["n"])
-    beta = np.linalg.solve(xtx, xty)
-    rss = max(float(row["yy"] or 0.0) - 2.0 * float(beta @ xty) + float(beta @ xtx @ beta), 0.0)
-    cov = np.linalg.inv(xtx) * (rss / (n - k))
-    se = np.sqrt(np.diag(cov))
-    rows = [
-        (name, float(b), float(e), float(b / e), n)
-        for name, b, e in zip(["intercept", *terms], beta, se)
-    ]
+    names = ["intercept", *terms]
+    if n <= k or np.linalg.matrix_rank(xtx) < k:
+        # Too few or collinear observations: the coefficients are not identified.
+        rows = [(name, None, None, None, n) for name in names]
+    else:
+        beta = np.linalg.solve(xtx, xty)
+        rss = max(float(row["yy"] or 0.0) - 2.0 * float(beta @ xty) + float(beta @ xtx @ beta), 0.0)
+        se = np.sqrt(np.diag(np.linalg.inv(xtx) * (rss / (n - k))))
+        rows = [(name, float(b), float(e), float(b / e) if e > 0 else None, n)
+                for name, b, e in zip(names, beta, se)]
     return spark.createDataFrame(
         rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, t_value DOUBLE, n_obs BIGINT"
     )

@@ -52,6 +52,11 @@ def embedding_clusters(embeddings: DataFrame, k: int = 10, seed: int = 1) -> Dat
 
     units = unit_vectors(embeddings).join(embeddings.select("vec_id", "label"), "vec_id")
     feats = units.withColumn("features", array_to_vector("v"))
+    if feats.isEmpty():
+        return units.sparkSession.createDataFrame(
+            [], "cluster INT, label INT, n_vectors BIGINT, cluster_size BIGINT, share_of_cluster DOUBLE, "
+            "is_majority BOOLEAN"
+        )
     model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster").fit(feats)
     assigned = model.transform(feats).select("vec_id", "label", F.col("cluster").cast("int"))
     mix = assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n_vectors"))

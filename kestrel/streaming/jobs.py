@@ -17,7 +17,7 @@ from kestrel.functions.columns import cents, hour_start, month_start
 from kestrel.operators.dedup import keep_first
 from kestrel.plans.usage_ingest import reject_reason
 from kestrel.sources.tables import SCHEMAS
-from kestrel.streaming.sinks import batch_partition_writer, latest_per_key
+from kestrel.streaming.sinks import batch_partition_writer, latest_per_key, path_exists
 
 
 def _source(spark: SparkSession, table: str, source_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -153,6 +153,8 @@ def run_bill_shock_alerts(
 
 
 def read_bill_shock_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    if not path_exists(spark, sink_dir):
+        return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(sink_dir)
 
 

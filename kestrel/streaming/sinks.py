@@ -22,8 +22,17 @@ def batch_partition_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a sink is created by its first batch)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The row of the highest batch for every key, from an update-mode batch-partitioned sink."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
