@@ -58,12 +58,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
+             check_every: int = 4) -> DataFrame:
     """(node, rank) for a weighted directed graph; dangling mass is spread over all nodes.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) * w(u,v)/W(u) + sum_{u dangling} rank(u)/N).
-    Power iteration until the L1 change is below ``tol``. Each round is one checkpointed rank
-    table plus one aggregate that yields both the change and the next round's dangling mass.
+    Power iteration until the L1 change of a round is below ``tol``. Each round is one
+    checkpointed rank table; the dangling mass enters the round's plan as a scalar subquery,
+    and the change is measured every ``check_every`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -77,27 +79,25 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         out_w.select(F.col("u").alias("node"), F.lit(False).alias("dangling")), "node", "left"
     ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     nodes = nodes.checkpoint()
-    n, n_dangling = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
+    n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dmass = n_dangling / n
-    for _ in range(max_iter):
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    for i in range(max_iter):
+        dmass = ranks.filter(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = p.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(
             F.col("v").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        base = (1.0 - damping) / n + damping * dmass / n
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dmass
         new = ranks.select("node", "dangling", F.col("rank").alias("old")).join(
             contrib, "node", "left"
         ).select(
             "node", "dangling", "old",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+            (base + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
         ).checkpoint()
-        delta, dmass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
-        ).first()
         ranks = new.select("node", "dangling", "rank")
-        if delta < tol:
-            break
+        if (i + 1) % check_every == 0:
+            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta < tol:
+                break
     return ranks.select("node", "rank")
