@@ -130,7 +130,7 @@ def ivf_neighbors(
     feats = units.withColumn("features", array_to_vector("v"))
     if feats.isEmpty():
         return units.sparkSession.createDataFrame([], "vec_id BIGINT, rnk INT, neighbor_id BIGINT, similarity DOUBLE")
-    model = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="features").fit(feats)
+    model = KMeans(k=n_cells, seed=seed, maxIter=8, featuresCol="features").fit(feats)
     centers = np.stack([c / max(np.linalg.norm(c), 1e-300) for c in model.clusterCenters()])
     probe = min(n_probe, len(centers))
 
