@@ -153,7 +153,7 @@ def revenue_concentration_deciles(invoices: DataFrame) -> DataFrame:
         "decile",
         "n_subscribers",
         "billed_cents",
-        (F.sum("billed_cents").over(run) / total).cast("double").alias("cum_share"),
+        F.try_divide(F.sum("billed_cents").over(run).cast("double"), total.cast("double")).alias("cum_share"),
     )
 
 
