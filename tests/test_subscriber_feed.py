@@ -92,3 +92,35 @@ def test_feed_rules_on_made_up_changes(spark):
     ]
     again = subs.subscriber_changes_merge(snap, feed.unionByName(feed))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, subs.subscriber_changes_merge(snap, feed).collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subscriber_360_matches_replay(spark, request, folder):
+    from kestrel.plans import usage_ingest
+
+    base = request.getfixturevalue(folder)
+    s, c = _frames(base)
+    state, _ = replay(s, c)
+    clean = duck(base, usage_ingest.CLEAN_USAGE_SQL)
+    dec = clean[(clean.event_ts >= "2025-12-01") & (clean.event_ts < "2026-01-01")]
+    data_kb = dec.groupby("subscriber_id").volume_kb.sum()
+    voice = dec[dec.kind == "voice"].groupby("subscriber_id").duration_s.sum()
+    inv = duck(base, "SELECT * FROM invoices")
+    inv = inv[inv.status.str.strip().str.lower().isin(["open", "disputed"])]
+    owed = (inv.amount * 100).round().astype("int64") - (inv.paid_amount * 100).round().fillna(0).astype("int64")
+    balance = owed.groupby(inv.subscriber_id).sum()
+    t = duck(base, "SELECT * FROM support_tickets")
+    t = t[t.subscriber_id.notna()]
+    open_t = t[t.closed_ts.isna()].groupby("subscriber_id").size()
+    last_t = t.groupby("subscriber_id").opened_ts.max()
+    got = {r.subscriber_id: r for r in jobs.subscriber_360(spark, base).collect()}
+    assert set(got) == set(state)
+    for sid, row in state.items():
+        r = got[sid]
+        assert (r.tariff_code, r.home_region) == (row["tariff_code"], row["home_region"])
+        assert r.data_kb_dec == int(data_kb.get(sid, 0) or 0)
+        assert r.voice_seconds_dec == int(voice.get(sid, 0) or 0)
+        assert r.open_balance_cents == int(balance.get(sid, 0))
+        assert r.open_tickets == int(open_t.get(sid, 0))
+        lt = last_t.get(sid)
+        assert (r.last_ticket_ts is None and (lt is None or pd.isna(lt))) or r.last_ticket_ts == lt
