@@ -184,6 +184,12 @@ def subscriber_history_scd2(subscribers: DataFrame, changes: DataFrame) -> DataF
     )
 
 
+def write_subscriber_history(subscribers: DataFrame, changes: DataFrame, path: str) -> None:
+    """Write the history table; it is derived whole from snapshot and feed, so a rerun over the
+    same feed writes the same versions."""
+    subscriber_history_scd2(subscribers, changes).write.mode("overwrite").parquet(path)
+
+
 def tariff_migration_matrix(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """Subscribers per (snapshot tariff, tariff after the feed) pair where the two differ."""
     after = subscriber_changes_merge(subscribers, changes).select(
@@ -251,6 +257,11 @@ def churn_feature_table(
     )
 
 
+def write_churn_features(features: DataFrame, path: str) -> None:
+    """Write the feature table that model training reads (replaced on every run)."""
+    features.write.mode("overwrite").parquet(path)
+
+
 def monthly_churn_rate(subscribers: DataFrame) -> DataFrame:
     """Subscribers active at the start of each 2025 month, those ending in it, and the rate.
 

@@ -124,3 +124,16 @@ def test_subscriber_360_matches_replay(spark, request, folder):
         assert r.open_tickets == int(open_t.get(sid, 0))
         lt = last_t.get(sid)
         assert (r.last_ticket_ts is None and (lt is None or pd.isna(lt))) or r.last_ticket_ts == lt
+
+
+def test_history_write_is_repeatable(spark, sf001):
+    import tempfile
+
+    from kestrel.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    path = tempfile.mkdtemp(prefix="history-") + "/history"
+    subs.write_subscriber_history(t.subscribers, t.subscriber_changes, path)
+    first = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    subs.write_subscriber_history(t.subscribers, t.subscriber_changes, path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == first
