@@ -7,54 +7,64 @@ checkpoint instead of from the first iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
-    """(node, component_id, component_size): the id is the smallest node of the component.
+def reshuffled(key: str) -> Column:
+    """The integer column ``key`` in a form whose partitioning Spark does not recognise.
 
-    Min-label propagation: every node repeatedly takes the smallest label among itself and its
-    neighbours until no label changes; the number of rounds is bounded by the graph diameter.
-    Each round reads the previous labels once (self-loops carry a node's own label), so the
-    plan grows by one join per round; rounds are cached and checkpointed every few rounds.
-    Labels only decrease, so an unchanged label sum means no label changed.
+    A join on it shuffles its side anew instead of keeping the partitioning of an earlier
+    aggregation, and only then can adaptive execution split a busy key over several tasks.
+    """
+    return F.bitwise_not(F.bitwise_not(F.col(key))).alias(key)
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of an edge table with the integer columns ``a`` and ``b``.
+
+    ``root`` is the smallest node of the component. Alternates two steps until the edges stop
+    changing: large-star links every larger neighbour of a node to the node's smallest neighbour,
+    small-star links a node and its smaller neighbours to the smallest of them. Both shorten all
+    paths at once, so a chain of n nodes takes about log n rounds. Every round is one table in the
+    checkpoint folder. Self-loops and edges with a null are ignored.
     """
     checkpoint_root(edges.sparkSession)
+
+    def tidy(e: DataFrame) -> DataFrame:
+        return e.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    now = tidy(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))).checkpoint()
+    before, after = None, state(now)
+    while before != after:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(reshuffled("a"), F.least("a", "m").alias("m"))
+        large = tidy(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("m")).select(reshuffled("a"), "m")
+        small = large.join(least, "a").select(
+            F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        now = tidy(small.select("e.*")).checkpoint()
+        before, after = after, state(now)
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component_id, component_size): the id is the smallest node of the component.
+
+    Nodes that only have edges to themselves are components of their own.
+    """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = e.select(F.col("a").alias("n")).union(e.select(F.col("b").alias("n"))).distinct()
-    adj = (
-        e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .unionByName(nodes.select(F.col("n").alias("a"), F.col("n").alias("b")))
-        .distinct()
-        .repartition("b")
-        .checkpoint()
-    )
-    labels = adj.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    history = []
-    for i in range(max_iter):
-        new = (
-            adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("nl").alias("label"))
-        )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        new_total = new.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        history.append(labels)
-        labels = new
-        if new_total == total:
-            break
-        total = new_total
-    for old in history:
-        old.unpersist()
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(size, "label").select(
-        "node", F.col("label").alias("component_id"), "component_size"
-    )
+    nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct().where("node is not null")
+    labels = nodes.join(star_components(e), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component_id")).checkpoint()
+    size = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(size, "component_id").select("node", "component_id", "component_size")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",

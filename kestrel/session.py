@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,28 +26,29 @@ def local_session(cores: int = 8, app: str = "kestrel") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints, which every executor must reach.
 
-    On a cluster this setting names storage every executor can reach. Only when it is unset
-    (local runs and tests) a fresh local folder is made and recorded in the session.
+    A folder already set on the context (``setCheckpointDir``) or named by ``spark.checkpoint.dir``
+    is used as it is. Only a local session without either gets a fresh local folder; a cluster
+    session without one raises an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    chosen = context.getCheckpointDir()
+    if chosen:
+        return chosen
+    root = context.getConf().get("spark.checkpoint.dir")
     if not root:
+        master = context.master or ""
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
+    """The path of a new folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, name)
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        path = tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    else:
-        import uuid
-
-        path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    return path
+    if root.startswith("file:"):
+        root = "/" + root.removeprefix("file:").lstrip("/")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
