@@ -110,10 +110,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         reshuffled("band"), F.col("lead.class").alias("b"))
     first = links(members.join(lead, "band").where("class <> b").select(
         F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct()).checkpoint()
-    roots = star_components(first)
 
-    # Bands that still hold several components: compare across them.
-    placed = members.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+    # Two steps of smallest-neighbour labels join every class to the group of its central class;
+    # equal labels prove a connection. Bands that still hold several labels: compare across them.
+    both = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("root"))
+    near = near.select(F.bitwise_not(F.bitwise_not("a")).alias("b"), "root")
+    roots = both.join(near, "b").groupBy("a").agg(F.min("root").alias("root")).select(reshuffled("a"), "root")
+    placed = members.join(roots.withColumnRenamed("a", "class"), "class", "left").select(
         "band", "class", F.coalesce("root", "class").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = placed.join(mixed.select(reshuffled("band")), "band").checkpoint()
