@@ -1,4 +1,4 @@
-"""kestrel: analytics jobs for a mobile subscription service, written as Spark DataFrame plans.
+"""kestrel: reporting and data jobs for a mobile subscription service, written as Spark DataFrame plans.
 
 Every job is a function from DataFrames to a DataFrame, so Catalyst sees the whole plan and can
 push filters and column pruning into the Parquet scans. ``kestrel.jobs`` binds each job to a

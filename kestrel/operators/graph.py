@@ -109,5 +109,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         if (i + 1) % check_every == 0:
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta < tol:
-                break
-    return ranks.select("node", "rank")
+                return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import checkpoint_root
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in a total order over the whole DataFrame.
@@ -16,13 +18,18 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     numbered by their offset inside the range, and shifted by the row counts of the earlier
     ranges. The count table has one row per range, so it is safe to broadcast. ``order`` must be
     a total order (end with a unique column).
+
+    Range boundaries are sampled anew whenever the shuffle runs, so the numbered rows are
+    checkpointed once and both the rows and the counts are read from there.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         # The id's lower 33 bits count rows within the partition, in the sorted order.
         .withColumn("_local", (F.monotonically_increasing_id() % F.lit(1 << 33)) + 1)
+        .checkpoint()
     )
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -1,4 +1,4 @@
-"""Product event analytics: calendars, sessions, funnels and property parsing."""
+"""Product event reports: calendars, sessions, funnels and property parsing."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order and line-item analytics over the star schema (orders, customer, lineitem)."""
+"""Order and line-item reports over the star schema (orders, customer, lineitem)."""
 
 from __future__ import annotations
 

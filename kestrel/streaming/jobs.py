@@ -68,22 +68,43 @@ def run_usage_stream_hourly(
 ) -> None:
     """Hourly usage per kind from the live feed, deduplicated across the whole stream.
 
-    Redeliveries are dropped by a streaming ``dropDuplicates`` on record_id (its state holds
-    every id seen, which is what exact deduplication of arbitrarily late copies needs; a
-    RocksDB state store keeps it on disk). Valid records are then aggregated per hour, kind and
-    subscriber, so distinct subscribers per hour stay exact when the sink is read.
+    Every batch keeps the earliest delivery of each record id and drops ids that earlier batches
+    had, so the result does not depend on how the feed is cut into batches. Valid records are then
+    aggregated per hour, kind and subscriber, so distinct subscribers per hour stay exact when the
+    sink is read. Each batch writes its own partitions, so a repeated batch replaces itself.
     """
     raw = _source(spark, "usage_records", source_dir, files_per_batch)
-    first = raw.dropDuplicates(["record_id"])
-    valid = first.filter(reject_reason().isNull()).withColumn("kind", F.lower(F.trim("kind")))
-    agg = valid.groupBy(hour_start("event_ts").alias("event_hour"), "kind", "subscriber_id").agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("volume_kb"), F.lit(0)).cast("bigint").alias("kb")
-    )
-    _run(agg.writeStream.outputMode("update").foreachBatch(batch_partition_writer(sink_dir)), checkpoint_dir)
+    root = sink_dir.rstrip("/")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        first = _first_deliveries(spark, f"{root}/seen", batch, batch_id).cache()
+        valid = first.filter(reject_reason().isNull()).withColumn("kind", F.lower(F.trim("kind")))
+        agg = valid.groupBy(hour_start("event_ts").alias("event_hour"), "kind", "subscriber_id").agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("volume_kb"), F.lit(0)).cast("bigint").alias("kb")
+        )
+        batch_partition_writer(f"{root}/hourly")(agg, batch_id)
+        batch_partition_writer(f"{root}/seen")(first.select("record_id"), batch_id)
+        first.unpersist()
+
+    _run(raw.writeStream.foreachBatch(each), checkpoint_dir)
+
+
+def _first_deliveries(spark: SparkSession, seen_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The earliest delivery of every record id that no batch before ``batch_id`` had."""
+    first = keep_first(batch, ["record_id"], [F.col("received_ts")])
+    if not path_exists(spark, seen_dir):
+        return first
+    seen = spark.read.schema("record_id BIGINT, batch_id BIGINT").parquet(seen_dir)
+    return first.join(seen.filter(F.col("batch_id") < batch_id).select("record_id"), "record_id", "left_anti")
 
 
 def read_usage_stream_hourly(spark: SparkSession, sink_dir: str) -> DataFrame:
-    per_sub = latest_per_key(spark, sink_dir, ["event_hour", "kind", "subscriber_id"], USAGE_HOURLY_SUB_SCHEMA)
+    path = f"{sink_dir.rstrip('/')}/hourly"
+    if path_exists(spark, path):
+        rows = spark.read.schema(USAGE_HOURLY_SUB_SCHEMA).parquet(path)
+    else:
+        rows = spark.createDataFrame([], USAGE_HOURLY_SUB_SCHEMA)
+    per_sub = rows.groupBy("event_hour", "kind", "subscriber_id").agg(F.sum("n").alias("n"), F.sum("kb").alias("kb"))
     return per_sub.groupBy("event_hour", "kind").agg(
         F.sum("n").cast("bigint").alias("n_records"),
         F.count(F.lit(1)).alias("n_subscribers"),
@@ -116,6 +137,8 @@ def _alert_fn(threshold: int):
             if row.record_id in seen:
                 continue
             seen.add(row.record_id)
+            if pd.isna(row.c):
+                continue
             total += int(row.c)
             if total >= threshold:
                 out.append((key[0], key[1], row.record_id, row.event_ts, row.received_ts, total))
@@ -138,13 +161,14 @@ def run_bill_shock_alerts(
     """Alert once when a subscriber's out-of-bundle charges in a month first reach the threshold.
 
     State per (subscriber, month): running total in cents, whether it alerted, and the ids of
-    charged records already counted (so a redelivery is not added twice). The alert stream
+    records already delivered (a copy never counts, even if the first delivery had no charge or was
+    invalid). The alert stream
     goes to a Parquet file sink, whose commit log makes each alert appear exactly once.
     """
     raw = _source(spark, "usage_records", source_dir, files_per_batch)
-    charged = raw.filter(reject_reason().isNull() & F.col("charge").isNotNull()).select(
+    charged = raw.filter(F.col("subscriber_id").isNotNull() & F.col("event_ts").isNotNull()).select(
         "subscriber_id", month_start("event_ts").alias("event_month"), "record_id", "event_ts",
-        "received_ts", cents("charge").alias("c"),
+        "received_ts", F.when(reject_reason().isNull(), cents("charge")).alias("c"),
     )
     alerts = charged.groupBy("subscriber_id", "event_month").applyInPandasWithState(
         _alert_fn(threshold_cents), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

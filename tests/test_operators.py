@@ -118,3 +118,32 @@ def test_clean_usage_write_is_repeatable(spark, sf001):
     assert back.count() == clean_usage(raw).count()
     assert back.select("record_id").distinct().count() == back.count()
     assert spark.read.parquet(f"{out}/quarantine").filter(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_global_position_keeps_every_row_of_a_large_input(spark):
+    n = 1_000_000
+    df = spark.range(n).select("id", F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            out = global_position(df, [F.col("id").desc()])
+            row = out.agg(F.count("*").alias("n"), F.count_if(F.col("position") != n - F.col("id")).alias("wrong")).first()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert (row.n, row.wrong) == (n, 0)
+
+
+def test_long_chain_is_one_component(spark):
+    from kestrel.operators.graph import connected_components
+
+    edges = spark.range(500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert {tuple(r) for r in connected_components(edges).select("component_id", "component_size").collect()} == {(0, 501)}
+
+
+def test_masking_keeps_control_characters(spark):
+    from kestrel.plans.tickets import ticket_pii_mask
+
+    # Made-up text with characters that could be taken for markers.
+    df = spark.createDataFrame([(1, "a\u0001 keep this +49 151 2345 6789 end a@b.de\u0002"), (2, None)], "ticket_id long, body string")
+    out = {r.ticket_id: r.body_masked for r in ticket_pii_mask(df).collect()}
+    assert out == {1: "a\u0001 keep this <PHONE> end <EMAIL>\u0002", 2: None}
