@@ -23,6 +23,7 @@ from kestrel.operators.graph import reshuffled, star_components
 from kestrel.session import checkpoint_root
 
 BANDS, ROWS = 25, 5  # a pair with similarity 0.8 shares no band with probability 5e-5
+LABEL_STEPS = 4  # only decides how many pairs need no comparison, never a result
 
 _random = np.random.default_rng(20_240_229)
 _FACTOR = _random.integers(0, 2**63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,12 +112,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = links(members.join(lead, "band").where("class <> b").select(
         F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct()).checkpoint()
 
-    # Two steps of smallest-neighbour labels join every class to the group of its central class;
-    # equal labels prove a connection. Bands that still hold several labels: compare across them.
+    # A few steps of smallest-neighbour labels give nearly all members of a group one label; equal
+    # labels prove a connection. Bands that still hold several labels: compare across them.
     both = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("root"))
-    near = near.select(F.bitwise_not(F.bitwise_not("a")).alias("b"), "root")
-    roots = both.join(near, "b").groupBy("a").agg(F.min("root").alias("root")).select(reshuffled("a"), "root")
+    roots = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("root"))
+    for _ in range(LABEL_STEPS):
+        roots = both.join(roots.select(F.col("a").alias("b"), "root").select(reshuffled("b"), "root"), "b").groupBy("a").agg(
+            F.min("root").alias("root"))
+    roots = roots.select(reshuffled("a"), "root")
     placed = members.join(roots.withColumnRenamed("a", "class"), "class", "left").select(
         "band", "class", F.coalesce("root", "class").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
