@@ -61,8 +61,8 @@ class PreTokenEncoder:
     """
 
     def __init__(self, definition: str, value: Callable[[list[int]], object], join: Callable[[list], object],
-                 frequent: dict[bytes, object] | None = None, max_words: int = 200_000,
-                 max_pre_tokens: int = 300_000):
+                 frequent: dict[bytes, object] | None = None, max_words: int = 300_000,
+                 max_pre_tokens: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
