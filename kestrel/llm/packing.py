@@ -28,19 +28,20 @@ PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bina
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", cached_words: int = 300_000) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
 
     A document is its token ids followed by ``end_id``; a null or empty text is ``end_id`` alone.
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit numbers. Rows with equal or null
-    ids are packed like any other.
+    ids are packed like any other. ``cached_words`` trades a Python worker's memory for speed.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = worker_encoder(
-            "ids", definition.value, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"".join).values
+            "ids", definition.value, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"".join,
+            max_words=cached_words).values
         for batch in batches:
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 rows = []
@@ -176,6 +177,7 @@ def pack_pieces(pieces: DataFrame, n_rows: int, window: int = 2048, shard_rows:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", cached_words: int = 300_000) -> DataFrame:
     """Tokenize and pack every document; returns the pieces with their token ids and places."""
-    return pack_pieces(token_pieces(docs, tokenizer_path, window, end_id, id_col, text_col), docs.count(), window)
+    return pack_pieces(
+        token_pieces(docs, tokenizer_path, window, end_id, id_col, text_col, cached_words), docs.count(), window)

@@ -123,9 +123,9 @@ _kept: dict[tuple, PreTokenEncoder] = {}
 
 
 def worker_encoder(key: str, definition: str, value: Callable, join: Callable,
-                   frequent: dict[bytes, object] | None = None) -> PreTokenEncoder:
+                   frequent: dict[bytes, object] | None = None, max_words: int = 300_000) -> PreTokenEncoder:
     """The encoder of this Python worker; tasks that run in it one after the other share its caches."""
-    if (k := (key, hash(definition))) not in _kept:
+    if (k := (key, max_words, hash(definition))) not in _kept:
         _kept.clear()
-        _kept[k] = PreTokenEncoder(definition, value, join, frequent)
+        _kept[k] = PreTokenEncoder(definition, value, join, frequent, max_words, max_words * 5 // 3)
     return _kept[k]
