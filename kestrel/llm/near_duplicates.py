@@ -5,17 +5,19 @@ thousands of copies cost as much as one. Every class gets a signature of univers
 classes that agree on a whole band of it are candidates, and a link is confirmed on the full sets.
 Connected components come from alternating large-star and small-star steps.
 
-A band that many classes share is not expanded into all pairs. First every class is compared with
-the most central class of each of its bands, which joins nearly all true members of a group. Then
-only classes that share a band but not a component are compared, and only where the shingles that
-occur more than once could still reach the threshold, which no pair above it can fail.
+A band that many classes share is not expanded into all pairs. Every class is compared with the most
+central class of each of its bands, its lead, which joins nearly all true members of a group. Two
+classes that are not both linked to their lead are compared only if they differ from it in common:
+with D(x) for the shingles that only one of x and the lead has, the shingles that only one of x and y
+has are those in only one of D(x) and D(y), so a link needs a known overlap of D(x) and D(y). With
+both ordered from rare to frequent, the first common shingle must leave room for that overlap.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.texts import text_function
@@ -23,7 +25,6 @@ from kestrel.operators.graph import reshuffled, star_components
 from kestrel.session import checkpoint_root
 
 BANDS, ROWS = 25, 5  # a pair with similarity 0.8 shares no band with probability 5e-5
-LABEL_STEPS = 4  # only decides how many pairs need no comparison, never a result
 
 _random = np.random.default_rng(20_240_229)
 _FACTOR = _random.integers(0, 2**63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,41 +102,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = (source.where("doc_id is not null").join(ids, "doc_id").select("class", shingles("text").alias("f"))
             .select("class", "f.s", F.size("f.s").alias("n")).checkpoint())
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def with_sets(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("class").alias("a"), F.col("s").alias("s_a"), F.col("n").alias("n_a"))
         b = sets.select(F.col("class").alias("b"), F.col("s").alias("s_b"), F.col("n").alias("n_b"))
-        common = F.size(F.array_intersect("s_a", "s_b"))
-        return pairs.join(a, "a").join(b, "b").where(_similar(common, threshold_percent)).select("a", "b")
+        return pairs.join(a, "a").join(b, "b")
 
+    linked = _similar(F.size(F.array_intersect("s_a", "s_b")), threshold_percent)
     lead = members.groupBy("band").agg(F.max(F.struct("weight", "class")).alias("lead")).select(
         reshuffled("band"), F.col("lead.class").alias("b"))
-    first = links(members.join(lead, "band").where("class <> b").select(
-        F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct()).checkpoint()
-
-    # A few steps of smallest-neighbour labels give nearly all members of a group one label; equal
-    # labels prove a connection. Bands that still hold several labels: compare across them.
-    both = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    roots = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("root"))
-    for _ in range(LABEL_STEPS):
-        roots = both.join(roots.select(F.col("a").alias("b"), "root").select(reshuffled("b"), "root"), "b").groupBy("a").agg(
-            F.min("root").alias("root"))
-    roots = roots.select(reshuffled("a"), "root")
-    placed = members.join(roots.withColumnRenamed("a", "class"), "class", "left").select(
-        "band", "class", F.coalesce("root", "class").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.join(mixed.select(reshuffled("band")), "band").checkpoint()
-    open_sets = sets.join(placed.select("class").distinct(), "class")
-    each = open_sets.select("class", "n", F.explode("s").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("in_sets")).where("in_sets > 1").select(reshuffled("shingle"))
-    usable = each.join(common, "shingle").groupBy("class").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("usable"))
-    placed = placed.join(usable.select(reshuffled("class"), "n", "usable"), "class").where(
-        (100 + threshold_percent) * F.col("usable") >= threshold_percent * (F.col("n") + F.col("usable")))
-    a, b = (placed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("class", "root", "n", "usable")]) for side in "ab")
-    rest = a.join(b, "band").where(
-        (F.col("class_a") > F.col("class_b")) & (F.col("root_a") != F.col("root_b"))
-        & _similar(F.least("usable_a", "usable_b"), threshold_percent)
-    ).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
-    roots = star_components(first.unionByName(links(rest)))
+    first = with_sets(members.join(lead, "band").where("class <> b").select(F.col("class").alias("a"), "b").distinct()).select(
+        "a", "b", linked.alias("linked")).checkpoint()
+
+    # Leads with several classes of which some are not linked: what each class has in D.
+    mixed = first.groupBy("b").agg(F.count(F.lit(1)).alias("size"), F.min("linked").alias("all")).where("size > 1 and not all")
+    apart = with_sets(first.join(mixed.select(reshuffled("b")), "b")).select(
+        "a", "b", "linked", F.col("n_a").alias("n"),
+        F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a")).alias("d")).checkpoint()
+    each = apart.select("a", "b", "linked", "n", F.size("d").alias("size"), F.explode("d").alias("shingle")).withColumn(
+        "item", F.xxhash64("b", "shingle")).drop("shingle")
+    common = each.groupBy("item").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(reshuffled("item"), "times")
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.col("times").asc_nulls_first(), "item")) - 1
+    rare = each.join(common, "item", "left").withColumn("place", place).where(
+        F.col("times").isNotNull() & (threshold_percent * F.col("place") <= (100 - threshold_percent) * F.col("n"))
+    ).drop("b", "times").checkpoint()
+
+    x, y = (rare.select("item", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "linked", "n", "size", "place")]) for side in "xy")
+    room = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
+    needed = (100 + threshold_percent) * (F.col("size_x") + F.col("size_y")) - (100 - threshold_percent) * (F.col("n_x") + F.col("n_y"))
+    rest = x.where("not linked_x").join(y, "item").where(
+        (F.col("a_x") != F.col("a_y")) & (F.col("linked_y") | (F.col("a_x") > F.col("a_y")))
+        & (2 * (100 + threshold_percent) * room >= needed)
+    ).select(F.greatest("a_x", "a_y").alias("a"), F.least("a_x", "a_y").alias("b")).distinct()
+    roots = star_components(first.where("linked").select("a", "b").unionByName(with_sets(rest).where(linked).select("a", "b")))
 
     grouped = classes.select("class", "first_id").join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root")).checkpoint()
