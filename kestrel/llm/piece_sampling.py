@@ -66,22 +66,25 @@ class PieceTable:
 class Lattices:
     """Filtered lattices of distinct units, as flat arrays of nodes and arcs.
 
-    Arcs lie in node order. An arc's ``bound`` is its node's number plus the cumulative posterior
-    probability of the node's arcs up to it, so one binary search for ``node + u`` samples an arc.
+    A node's arcs lie together from ``first[node]`` on. An arc's ``bound`` is the cumulative posterior
+    probability of the node's arcs up to it, so the first arc with a bound of at least ``u`` is the
+    sampled one. Long pieces come first; they are the likeliest, so few arcs are looked at.
     """
 
-    def __init__(self, table: PieceTable, max_arcs: int = 4_000_000):
+    def __init__(self, table: PieceTable, max_arcs: int = 8_000_000):
         self.table, self.max_arcs = table, max_arcs
         self.arrays = np.zeros(max_arcs), np.zeros(max_arcs, np.int32), np.zeros(max_arcs, np.int32)
+        self.first = np.zeros(max_arcs, np.int32)
         self.clear()
 
     def clear(self) -> None:
         self.end: dict[bytes, int] = {}
         self.new: tuple[list, list, list] = ([], [], [])
+        self.new_first: list[int] = []
         self.nodes = self.arcs = 0
 
     def add(self, unit: bytes) -> None:
-        table, first, n = self.table, self.nodes, len(unit)
+        table, n = self.table, len(unit)
         get, byte_id = table.prefixes.get, table.byte_id
         forward = [1.0] + [0.0] * n
         arcs: list[list[tuple[int, int, float]]] = [[] for _ in range(n + 1)]
@@ -106,12 +109,13 @@ class Lattices:
                 forward[j + 1] += here * table.byte_weight
                 arcs[j + 1].append((byte_id[unit[j]], 1, forward[j + 1]))
         bound, pieces, back_by = self.new
-        for i in range(1, n + 1):
-            for piece, back, upto in arcs[i]:
-                bound.append(first + i + upto / arcs[i][-1][2])
+        for here in arcs:
+            self.new_first.append(self.arcs + len(bound))
+            for piece, back, upto in here:
+                bound.append(upto / here[-1][2])
                 pieces.append(piece)
                 back_by.append(back)
-        self.end[unit] = first + n
+        self.end[unit] = self.nodes + n
         self.nodes += n + 1
 
     def store(self) -> None:
@@ -123,6 +127,10 @@ class Lattices:
             array[self.arcs:upto] = new
             new.clear()
         self.arcs = upto
+        if self.nodes > len(self.first):
+            self.first = np.concatenate([self.first, np.zeros(self.nodes - len(self.first), np.int32)])
+        self.first[self.nodes - len(self.new_first):self.nodes] = self.new_first
+        self.new_first.clear()
 
     def sample(self, units: list[bytes], seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(piece ids of all units in order, pieces per unit); ``seed`` holds one number per unit."""
@@ -134,24 +142,28 @@ class Lattices:
         for u in missing:
             self.add(u)
         self.store()
-        bound, piece, back = (a[:self.arcs] for a in self.arrays)
+        bound, piece, back = self.arrays
         node = np.fromiter(map(self.end.__getitem__, units), np.int64, len(units))
         left = np.fromiter(map(len, units), np.int64, len(units))
-        which, steps, pieces = np.arange(len(units)), [], []
-        step = 0
+        which, drawn, count = np.arange(len(units)), [], np.zeros(len(units), np.int64)
         while len(which):
-            arc = np.searchsorted(bound, node + uniform(seed[which], step), side="left")
-            steps.append(which)
-            pieces.append(piece[arc])
+            u = uniform(seed[which], len(drawn))
+            arc = self.first[node]
+            wrong = np.flatnonzero(bound[arc] < u)
+            while len(wrong):
+                arc[wrong] += 1
+                wrong = wrong[bound[arc[wrong]] < u[wrong]]
+            drawn.append((which, piece[arc]))
+            count[which] += 1
             node, left = node - back[arc], left - back[arc]
             open_ = left > 0
             which, node, left = which[open_], node[open_], left[open_]
-            step += 1
-        if not steps:
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        # Pieces were drawn from each unit's end, so later steps come first.
-        unit, ids = np.concatenate(steps[::-1]), np.concatenate(pieces[::-1])
-        return ids[np.argsort(unit, kind="stable")], np.bincount(unit, minlength=len(units))
+        # Pieces were drawn from each unit's end.
+        last = np.cumsum(count) - 1
+        ids = np.zeros(count.sum(), np.int32)
+        for step, (unit, pieces) in enumerate(drawn):
+            ids[last[unit] - step] = pieces
+        return ids, count
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -167,6 +179,17 @@ def uniform(seed: np.ndarray, step: int) -> np.ndarray:
     return ((mix(seed + step_seed) >> np.uint64(24)).astype(np.float64) + 1) / 2.0**40
 
 
+_kept: dict[tuple, Lattices] = {}
+
+
+def worker_lattices(model: bytes, temperature: float) -> Lattices:
+    """The lattices of this Python worker; tasks that run in it one after the other share them."""
+    if (key := (hash(model), temperature)) not in _kept:
+        _kept.clear()
+        _kept[key] = Lattices(PieceTable(model, temperature))
+    return _kept[key]
+
+
 def segment(texts: list[bytes], keys: list[int], lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
     """(piece ids of all texts in order, pieces per text)."""
     units, counts, seeds = [], [], []
@@ -193,8 +216,8 @@ def sample_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(model.value, temperature)
-        lattices = Lattices(table)
+        lattices = worker_lattices(model.value, temperature)
+        table = lattices.table
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = [t.as_py() or b"" for t in part["text"]]

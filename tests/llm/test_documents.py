@@ -120,6 +120,19 @@ def test_near_duplicates_match_brute_force(docs):
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_members_far_from_the_centre_of_a_group_are_compared(spark):
+    # Copies of one text with some words replaced: many are linked only through each other.
+    base = sentence(100).split()
+    rows = []
+    for i in range(300):
+        w = list(base)
+        for at in rng.sample(range(len(w)), rng.randint(0, 14)):
+            w[at] = rng.choice(VOCABULARY[:40])
+        rows.append((i, " ".join(w)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    test_near_duplicates_match_brute_force(df)
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     a, b = [sentence(30) for _ in range(4)], [sentence(30) for _ in range(4)]
     rows = [(1, "\n".join(a)), (2, "\n".join([b[0], a[2], a[3], b[1]])), (3, "\n".join([a[3], b[2]])),
@@ -177,6 +190,32 @@ def test_sampled_segmentations_are_lossless_and_reproducible(docs):
     assert sorted(first, key=key) != sorted(other, key=key)
 
 
+def test_segmentations_are_drawn_by_their_weight():
+    from collections import Counter
+
+    import numpy as np
+
+    with open(os.path.join(os.path.dirname(tokenizer()), "piece_bpe_32k.model"), "rb") as f:
+        table = piece_sampling.PieceTable(f.read())
+    word, weights = b" there", {}
+
+    def walk(at, ids, weight):
+        if at == len(word):
+            weights[ids] = weight
+        for end in range(at + 1, len(word) + 1):
+            piece, w, _ = table.prefixes.get(word[at:end], (0, 0.0, False))
+            if w:
+                walk(end, (*ids, piece), weight * w)
+
+    walk(0, (), 1.0)
+    n = 50_000
+    ids, each = piece_sampling.Lattices(table).sample([word] * n, piece_sampling.mix(np.arange(n, dtype=np.uint64)))
+    drawn = Counter(tuple(x.tolist()) for x in np.split(ids, np.cumsum(each)[:-1]))
+    assert drawn.keys() <= weights.keys()
+    for ids, weight in weights.items():
+        assert drawn[ids] / n == pytest.approx(weight / sum(weights.values()), abs=0.01)
+
+
 def test_language_scores(docs):
     import math
 
