@@ -33,7 +33,7 @@ class PieceTable:
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.text: list[bytes] = []
-        self.byte_id = [-1] * 256
+        self.byte_id = np.full(256, -1, np.int32)
         weight: dict[bytes, tuple[int, float]] = {}
         scores = [processor.get_score(i) for i in range(processor.get_piece_size())]
         # Merge-based models score a piece by minus its rank, so Zipf's law gives its frequency.
@@ -48,15 +48,27 @@ class PieceTable:
             else:
                 self.text.append(piece.replace("▁", " ").encode())
                 log_p = -math.log(2.0 - score) if ranked else score
-                weight[self.text[-1]] = (i, math.exp(max(log_p, -60.0) / temperature))
-        if min(self.byte_id) < 0:
+                weight[self.text[-1]] = (i, log_p / temperature)
+        if self.byte_id.min() < 0:
             raise ValueError("the model has no byte pieces, so some texts could not be restored")
-        # Every piece and every start of one, so that a search ends where no piece goes on:
-        # (id, weight or 0, whether the piece is a single character).
-        self.prefixes: dict[bytes, tuple[int, float, bool]] = {
-            piece[:k]: (0, 0.0, False) for piece in weight for k in range(1, len(piece))}
-        self.prefixes |= {piece: (i, w, len(piece.decode()) == 1) for piece, (i, w) in weight.items()}
-        self.byte_weight = math.exp(-math.log(len(scores)) / temperature)
+        self.byte_weight = -math.log(len(scores)) / temperature
+        # A tree of all pieces: ``step[node, symbol of the next byte]`` is the next node, or 0. Node 0
+        # is the root, and nodes from ``inner`` on are leaves. Symbol 0 leads nowhere.
+        starts = dict.fromkeys([b"", *(piece[:k] for piece in weight for k in range(1, len(piece)))])
+        nodes = {text: n for n, text in enumerate(dict.fromkeys([*starts, *weight]))}
+        self.inner = len(starts)
+        self.symbol = np.zeros(256, np.int64)
+        used = sorted({byte for piece in weight for byte in piece})
+        self.symbol[used] = np.arange(1, len(used) + 1)
+        self.step = np.zeros((self.inner, len(used) + 1), np.int32)
+        self.piece = np.full(len(nodes), -1, np.int32)
+        self.log_weight, self.is_character = np.zeros(len(nodes)), np.zeros(len(nodes), bool)
+        for text, n in nodes.items():
+            if text:
+                self.step[nodes[text[:-1]], self.symbol[text[-1]]] = n
+            if text in weight:
+                self.piece[n], self.log_weight[n] = weight[text]
+                self.is_character[n] = len(text.decode()) == 1
 
     def decode(self, ids: list[int]) -> bytes:
         """The text of a segmentation, without the space that encoding puts in front."""
@@ -79,69 +91,93 @@ class Lattices:
 
     def clear(self) -> None:
         self.end: dict[bytes, int] = {}
-        self.new: tuple[list, list, list] = ([], [], [])
-        self.new_first: list[int] = []
         self.nodes = self.arcs = 0
 
-    def add(self, unit: bytes) -> None:
-        table, n = self.table, len(unit)
-        get, byte_id = table.prefixes.get, table.byte_id
-        forward = [1.0] + [0.0] * n
-        arcs: list[list[tuple[int, int, float]]] = [[] for _ in range(n + 1)]
-        for j in range(n):
-            here = forward[j]
-            if here < 1e-200:
-                if here == 0.0:
-                    continue
-                here *= 1e200  # only ratios matter
-                for k in range(j, n + 1):
-                    forward[k] *= 1e200
-                    arcs[k] = [(p, back, upto * 1e200) for p, back, upto in arcs[k]] if k > j else arcs[k]
-            whole = False
-            k = j + 1
-            while k <= n and (found := get(unit[j:k])):
-                if found[1]:
-                    forward[k] += here * found[1]
-                    arcs[k].append((found[0], k - j, forward[k]))
-                    whole = whole or found[2]
-                k += 1
-            if not whole:  # no piece for this character alone: it is written as its bytes
-                forward[j + 1] += here * table.byte_weight
-                arcs[j + 1].append((byte_id[unit[j]], 1, forward[j + 1]))
-        bound, pieces, back_by = self.new
-        for here in arcs:
-            self.new_first.append(self.arcs + len(bound))
-            for piece, back, upto in here:
-                bound.append(upto / here[-1][2])
-                pieces.append(piece)
-                back_by.append(back)
-        self.end[unit] = self.nodes + n
-        self.nodes += n + 1
-
-    def store(self) -> None:
-        """Move the arcs of newly added units into the arrays, which grow only for a huge batch."""
-        upto = self.arcs + len(self.new[0])
+    def add(self, units: list[bytes]) -> None:
+        """Filter the lattices of new units, all of them together, one position after the other."""
+        table = self.table
+        # One byte after each unit makes a node of every index: the place before that byte.
+        text = np.frombuffer(b"\n".join(units) + b"\n", np.uint8)
+        length = np.fromiter(map(len, units), np.int64, len(units))
+        end = np.cumsum(length + 1) - 1
+        symbol = table.symbol[text]
+        symbol[end] = 0
+        inside = np.ones(len(text), bool)
+        inside[end] = False
+
+        # Follow the pieces that start at every place, one byte further each time.
+        source, tree, found = np.flatnonzero(inside), np.zeros(inside.sum(), np.int64), []
+        alone = inside.copy()
+        while len(source):
+            tree = table.step[tree, symbol[source + len(found)]]
+            source, tree = source[tree > 0], tree[tree > 0]
+            piece = table.piece[tree] >= 0
+            found.append((source[piece], tree[piece]))
+            alone[source[table.is_character[tree]]] = False
+            source, tree = source[tree < table.inner], tree[tree < table.inner]
+        single = np.flatnonzero(alone)  # no piece for this character: it is written as its bytes
+        found.reverse()
+        tree = np.concatenate([t for _, t in found])
+        back = np.repeat(np.arange(len(found), 0, -1), [len(t) for _, t in found])
+        source = np.concatenate([*(s for s, _ in found), single])
+        back = np.concatenate([back, np.ones(len(single), np.int64)])
+        piece = np.concatenate([table.piece[tree], table.byte_id[text[single]]])
+        weight = np.concatenate([table.log_weight[tree], np.full(len(single), table.byte_weight)])
+        order = np.argsort(source + back, kind="stable")
+        source, back, piece, weight = source[order], back[order], piece[order], weight[order]
+        node = source + back
+        arcs = np.bincount(node, minlength=len(text))
+        first = np.cumsum(arcs) - arcs
+
+        # Forward filtering in logarithms; characters with a piece leave their inner places unreached.
+        place = node - np.repeat(end - length, length + 1)[node]
+        order = np.argsort(place, kind="stable")
+        cuts = np.searchsorted(place[order], np.arange(1, length.max() + 2))
+        forward = np.full(len(text), -np.inf)
+        forward[end - length] = 0.0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for a, b in zip(cuts, cuts[1:]):
+                here = order[a:b]
+                weight[here] += forward[source[here]]
+                head = np.flatnonzero(np.diff(node[here], prepend=-1))
+                top = np.maximum.reduceat(weight[here], head)
+                top[top == -np.inf] = 0.0
+                shares = np.exp(weight[here] - np.repeat(top, np.diff(head, append=b - a)))
+                forward[node[here[head]]] = top + np.log(np.add.reduceat(shares, head))
+            bound = np.exp(weight - forward[node])
+            at, more = first[arcs > 1], arcs[arcs > 1] - 1
+            while len(at):
+                at, more = at + 1, more - 1
+                bound[at] += bound[at - 1]
+                at, more = at[more > 0], more[more > 0]
+            bound /= bound[(first + arcs - 1)[node]]
+        self.store(first, bound, piece, back)
+        self.end.update(zip(units, (self.nodes - len(text) + end).tolist()))
+
+    def store(self, first: np.ndarray, *arcs: np.ndarray) -> None:
+        """Append nodes and arcs to the arrays, which grow only for a huge batch."""
+        upto = self.arcs + len(arcs[0])
         if upto > len(self.arrays[0]):
             self.arrays = tuple(np.concatenate([a, np.zeros(upto - len(a), a.dtype)]) for a in self.arrays)
-        for array, new in zip(self.arrays, self.new):
+        for array, new in zip(self.arrays, arcs):
             array[self.arcs:upto] = new
-            new.clear()
-        self.arcs = upto
-        if self.nodes > len(self.first):
-            self.first = np.concatenate([self.first, np.zeros(self.nodes - len(self.first), np.int32)])
-        self.first[self.nodes - len(self.new_first):self.nodes] = self.new_first
-        self.new_first.clear()
+        nodes = self.nodes + len(first)
+        if nodes > len(self.first):
+            self.first = np.concatenate([self.first, np.zeros(nodes - len(self.first), np.int32)])
+        self.first[self.nodes:nodes] = first + self.arcs
+        self.nodes, self.arcs = nodes, upto
 
     def sample(self, units: list[bytes], seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(piece ids of all units in order, pieces per unit); ``seed`` holds one number per unit."""
         distinct = dict.fromkeys(units)
         missing = [u for u in distinct if u not in self.end]
-        if missing and self.arcs + 20 * len(missing) > self.max_arcs:
+        if missing and self.arcs + 4 * sum(map(len, missing)) > self.max_arcs:
             self.clear()
             missing = list(distinct)
-        for u in missing:
-            self.add(u)
-        self.store()
+        size = np.cumsum([len(u) for u in missing]) // 500_000  # bounds the memory of one step
+        for group in range(size[-1] + 1 if missing else 0):
+            if new := missing[slice(*np.searchsorted(size, [group, group + 1]))]:
+                self.add(new)
         bound, piece, back = self.arrays
         node = np.fromiter(map(self.end.__getitem__, units), np.int64, len(units))
         left = np.fromiter(map(len, units), np.int64, len(units))

@@ -195,17 +195,20 @@ def test_segmentations_are_drawn_by_their_weight():
 
     import numpy as np
 
+    import sentencepiece
+
     with open(os.path.join(os.path.dirname(tokenizer()), "piece_bpe_32k.model"), "rb") as f:
-        table = piece_sampling.PieceTable(f.read())
+        model = f.read()
+    table, processor = piece_sampling.PieceTable(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     word, weights = b" there", {}
 
     def walk(at, ids, weight):
         if at == len(word):
             weights[ids] = weight
         for end in range(at + 1, len(word) + 1):
-            piece, w, _ = table.prefixes.get(word[at:end], (0, 0.0, False))
-            if w:
-                walk(end, (*ids, piece), weight * w)
+            piece = processor.piece_to_id(word[at:end].decode().replace(" ", "▁"))
+            if piece != processor.unk_id():
+                walk(end, (*ids, piece), weight / (2.0 - processor.get_score(piece)))
 
     walk(0, (), 1.0)
     n = 50_000
