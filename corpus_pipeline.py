@@ -36,7 +36,7 @@ def keep_regular_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that an earlier document has; a document left without text goes."""
     cleaned = line_dedup.drop_repeated_passages(docs)
-    return cleaned.where("n_deleted_lines = 0 or trim(text) <> ''").select(*docs.columns)
+    return cleaned.where("n_deleted_words = 0 or trim(text) <> ''").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,52 +1,109 @@
 """Removal of passages that an earlier document already has, by aligning pairs of documents.
 
-Passages are whole lines. From every line on, the shortest run of lines with enough words is
-hashed; two documents share such a hash only if they share a passage of that size, so the hashes are
-rare, and every document is compared only with the first holder of each of its hashes. A pair is
-aligned by patience diff: lines that occur once on both sides are anchors, the longest increasing
-chain of anchors is kept, and matches grow around and between them. Aligned blocks with enough words
-are deleted from the later document; the first holder of a passage always keeps it.
+A passage is a run of enough words, wherever it starts or ends. Every run of that size is marked by
+the smallest hash of the half as long runs inside it. Equal runs have equal marks and neighbours
+mostly share theirs, so a text has few marks. Every document is compared with the first holder of
+each of its marks. A pair is aligned by patience diff: words that occur once on both sides are
+anchors, the longest increasing chain of anchors is kept, and matches grow around and between them.
+Aligned blocks with enough words are deleted from the later document. A run that the first holder of
+its mark lacks is lacking there for every document with that run, so all of them report its hash, and
+it is deleted from all but the first. The first holder of a passage always keeps it.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import text_function
 from kestrel.operators.graph import reshuffled
 from kestrel.session import checkpoint_root
 
-LINES = "lines array<bigint>, words array<int>, starts array<bigint>"
+_BASE = 0x9E3779B97F4A7C15
 
 
-def passage_keys(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int, int]]:
-    """(hash, first line, line after the last) of the shortest long-enough run from every line on."""
-    keys, end, held = [], 0, 0
-    for i in range(len(lines)):
-        while end < len(lines) and held < min_words:
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
-        if words[i]:
-            run = b"".join(x.to_bytes(8, "little", signed=True) for x in lines[i:end])
-            keys.append((xxhash.xxh3_64_intdigest(run) - 2**63, i, end))
-        held -= words[i]
-    return keys
+class WordHashes(dict):
+    """64-bit hashes of words, kept for the words to come."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
 
-def read_lines(min_words: int):
-    def one(text: bytes) -> tuple:
-        parts = text.split(b"\n")
-        lines = [xxhash.xxh3_64_intdigest(p.strip()) - 2**63 for p in parts]
-        words = [len(p.split()) for p in parts]
-        return lines, words, sorted({k for k, _, _ in passage_keys(lines, words, min_words)})
-    return one
+    def of(self, text: bytes) -> np.ndarray:
+        if len(self) > 300_000:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, text.split()), np.uint64)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words, put together from runs of 1, 2, 4, ... words."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    out, done = np.zeros(len(words) + 1, np.uint64), 0
+    block, width, factor = words, 1, _BASE
+    while True:
+        if size & width:
+            n = len(words) - done - width + 1
+            out = out[:n] * np.uint64(factor) + block[done:done + n]
+            done += width
+        if done == size:
+            return out
+        block = block[:-width] * np.uint64(factor) + block[width:]
+        width, factor = 2 * width, factor * factor % 2**64
+
+
+def run_marks(words: np.ndarray, size: int) -> np.ndarray:
+    """The mark of every run of ``size`` words: the smallest hash of the half as long runs in it."""
+    half = (size + 1) // 2
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    low, width = run_hashes(words, half), 1
+    while width < size - half + 1:
+        step = min(width, size - half + 1 - width)
+        low, width = np.minimum(low[:-step], low[step:]), width + step
+    return low
+
+
+def text_marks(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(marks of all texts in order, marks per text), each once for neighbouring runs that share it."""
+    length = np.array([len(t) for t in texts])
+    marks = run_marks(np.concatenate(texts), size)
+    owner, end = np.repeat(np.arange(len(texts)), length)[:len(marks)], np.cumsum(length)
+    new = np.ones(len(marks), bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1])
+    new &= np.arange(len(marks)) + size <= end[owner]  # runs that reach into the next text are none
+    return marks[new], np.bincount(owner[new], minlength=len(texts))
+
+
+def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in a run of ``size`` words that begins at one of ``starts``."""
+    change = np.zeros(n + 1, np.int64)
+    change[starts] += 1
+    change[starts + size] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
+def stretches(inside: np.ndarray) -> list[tuple[int, int]]:
+    """(first, after the last) of every unbroken row of true values."""
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
+def shared_words(words: np.ndarray, marks: np.ndarray, size: int) -> np.ndarray:
+    """The words of all runs with one of ``marks``; those between two stretches become one hash."""
+    starts = np.flatnonzero(np.isin(run_marks(words, size), marks))
+    parts, at = [], 0
+    for first, end in stretches(covered(starts, size, len(words))):
+        if at < first and parts:
+            parts.append(run_hashes(words[at:first], first - at))
+        parts.append(words[first:end])
+        at = end
+    return np.concatenate(parts or [words[:0]])
 
 
 def longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -70,7 +127,7 @@ def longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Matched line numbers (i, j) of the patience diff of two line sequences, in order."""
+    """Matched places (i, j) of the patience diff of two sequences, in order."""
     matched: list[tuple[int, int]] = []
     todo = [(0, len(a), 0, len(b))]
     while todo:
@@ -97,61 +154,151 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def repeated_lines(later: list[int], words: list[int], earlier: list[int], earlier_words: list[int],
-                   min_words: int) -> list[int]:
-    """Line numbers of ``later`` in blocks of at least ``min_words`` words that ``earlier`` has too.
+def repeated_runs(later: np.ndarray, earlier: np.ndarray, min_words: int) -> tuple[list[dict], np.ndarray]:
+    """(number of words and hash of each passage of ``later`` that ``earlier`` has too, hashes of the
+    runs of ``later`` that ``earlier`` lacks although it has their marks).
 
-    Blocks come from the alignment; passages that stand in another order, or whose lines repeat, are
+    Blocks come from the alignment; passages that stand in another order, or whose words repeat, are
     not in one alignment and are found by their hashes.
     """
-    gone: set[int] = set()
-    block: list[int] = []
-    last = (-2, -2)
-    for i, j in [*patience_align(later, earlier), (-9, -9)]:
+    runs = run_hashes(later, min_words)
+    same = np.isin(runs, run_hashes(earlier, min_words))
+    rest = runs[~same & np.isin(run_marks(later, min_words), run_marks(earlier, min_words))]
+    gone = covered(np.flatnonzero(same), min_words, len(later))
+    first = last = (-2, -2)
+    for i, j in [*patience_align(later.tolist(), earlier.tolist()), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                gone.update(block)
-            block = []
-        block.append(i)
+            if last[0] + 1 - first[0] >= min_words:
+                gone[first[0]:last[0] + 1] = True
+            first = (i, j)
         last = (i, j)
-    theirs = {k for k, _, _ in passage_keys(earlier, earlier_words, min_words)}
-    for key, first, end in passage_keys(later, words, min_words):
-        if key in theirs:
-            gone.update(range(first, end))
-    return sorted(gone)
+    return [{"n": b - a, "hash": int(run_hashes(later[a:b], b - a).view(np.int64)[0])} for a, b in stretches(gone)], rest
+
+
+def without_runs(text: bytes, words: np.ndarray, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:
+    """(text without the runs, deleted words, lines deleted whole).
+
+    A line goes if all its words do, and so do blank lines inside a run. In other lines a deleted
+    word goes with the space after it, or before it at the line's end.
+    """
+    gone = np.zeros(len(words), bool)
+    for size in {n for n, _ in runs}:
+        hashes = np.array([h for n, h in runs if n == size], np.int64).view(np.uint64)
+        gone |= covered(np.flatnonzero(np.isin(run_hashes(words, size), hashes)), size, len(words))
+    lines = text.split(b"\n")
+    if gone.all():
+        return b"", len(gone), len(lines)
+    kept, at = [], 0
+    for line in lines:
+        places = [m.span() for m in re.finditer(rb"\S+", line)]
+        own = gone[at:at + len(places)]
+        if not places and 0 < at < len(gone) and gone[at - 1] and gone[at]:
+            continue
+        at += len(places)
+        if places and own.all():
+            continue
+        for a, b in reversed(stretches(own)):
+            to_end = b == len(places)
+            line = line[:places[a - 1][1] if to_end else places[a][0]] + (b"" if to_end else line[places[b][0]:])
+        kept.append(line)
+    return b"\n".join(kept), int(gone.sum()), len(lines) - len(kept)
+
+
+def id_filter(ids: DataFrame, id_col: str) -> Callable[[str | Column], Column]:
+    """A column function that is true for every id of ``ids`` and for few others.
+
+    It looks up one of 2^26 bits by the id's hash, so texts without repeats need not be shuffled.
+    """
+    def place(value: str | Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(2**26))
+
+    bits = np.zeros((2048, 4096), np.uint8)
+    part = ids.select(place(id_col).alias("at")).groupBy(F.shiftright("at", 15).alias("part"))
+    for row in part.agg(F.bitmap_construct_agg(F.col("at") % 2**15).alias("bits")).collect():  # at most 2048 rows of 4 KB
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.arrow_udf("boolean")
+    def found(at: pa.Array) -> pa.Array:
+        x = at.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[x >> 3] >> (x & 7) & 1).astype(bool))
+
+    return lambda value: found(place(value))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 50) -> DataFrame:
-    """``docs`` with the passages removed that a document with a smaller id already has.
+    """``docs`` without the passages of ``min_words`` words or more that a document with a smaller id has.
 
-    Adds ``n_deleted_lines``. Texts without such passages, and null and empty texts, are unchanged
-    with 0 deleted lines; a text that is deleted whole becomes empty. Lines are compared without
-    surrounding white space. Rows with a null id are unchanged; rows that repeat an id are treated
-    as versions of one document and are not compared with each other. Other columns pass through.
+    Adds ``n_deleted_words`` and ``n_deleted_lines``, the lines deleted whole. Texts without such
+    passages, and null and empty texts, are unchanged with 0 deleted words; a text that is deleted
+    whole becomes empty. White space between words is not compared. Rows with a null id are
+    unchanged; rows that repeat an id are treated as versions of one document and are not compared
+    with each other. Other columns pass through.
     """
     checkpoint_root(docs.sparkSession)
-    lines = text_function(lambda: read_lines(min_words), LINES)
-    rows = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(F.col(id_col).cast("bigint").alias("later"), lines(text_col).alias("l")).select("later", "l.*")
-            .where(F.size("starts") > 0).checkpoint())
-    keys = rows.select("later", F.explode("starts").alias("start"))
-    first = keys.groupBy("start").agg(F.min("later").alias("earlier"), F.max("later").alias("last")).where(
-        "earlier < last").select(reshuffled("start"), "earlier")
-    pairs = keys.join(first, "start").where("later > earlier").select("later", "earlier").distinct()
-
-    @F.arrow_udf("array<int>")
-    def repeated(a: pa.Array, wa: pa.Array, b: pa.Array, wb: pa.Array) -> pa.Array:
-        return pa.array([repeated_lines(*(x.as_py() for x in row), min_words) for row in zip(a, wa, b, wb)],
-                        pa.list_(pa.int32()))
-
-    held = rows.select(F.col("later").alias("earlier"), F.col("lines").alias("their_lines"), F.col("words").alias("their_words"))
-    found = (pairs.join(rows.drop("starts"), "later").join(held, "earlier")
-             .select("later", F.explode(repeated("lines", "words", "their_lines", "their_words")).alias("line")).distinct()
-             .groupBy("later").agg(F.collect_list("line").alias("_gone")).select(reshuffled("later"), "_gone"))
-    left = docs.drop("n_deleted_lines")
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
-    return (left.join(found.withColumnRenamed("later", "_later"), F.col(id_col) == F.col("_later"), "left")
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_deleted_lines", F.greatest(F.size("_gone"), F.lit(0)))
-            .drop("_later", "_gone"))
+
+    @F.arrow_udf("array<bigint>")
+    def marks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for batch in batches:
+            parts = [text_marks([hashes.of(t.as_py()) for t in batch[i:i + 256]], min_words) for i in range(0, len(batch), 256)]
+            n = np.concatenate([[0], *(n for _, n in parts)]).cumsum()
+            values = np.concatenate([np.zeros(0, np.uint64), *(m for m, _ in parts)])
+            yield pa.ListArray.from_arrays(pa.array(n, pa.int32()), pa.array(values.view(np.int64)))
+
+    @F.arrow_udf("array<bigint>")
+    def passages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for texts, marks in batches:
+            yield pa.array([shared_words(hashes.of(t.as_py()), m.values.to_numpy().view(np.uint64), min_words).view(np.int64)
+                            for t, m in zip(texts, marks)], pa.list_(pa.int64()))
+
+    @F.arrow_udf("gone array<struct<n:int,hash:bigint>>, rest array<bigint>")
+    def compared(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = [repeated_runs(*(x.values.to_numpy().view(np.uint64) for x in pair), min_words) for pair in zip(later, earlier)]
+        run = pa.struct([("n", pa.int32()), ("hash", pa.int64())])
+        return pa.StructArray.from_arrays([pa.array([gone for gone, _ in found], pa.list_(run)),
+                                           pa.array([rest.view(np.int64) for _, rest in found], pa.list_(pa.int64()))],
+                                          names=["gone", "rest"])
+
+    @F.arrow_udf("text binary, words int, lines int")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for texts, gone in batches:
+            rows = [(None, 0, 0) if t is None or runs is None else
+                    without_runs(t, hashes.of(t), [(r["n"], r["hash"]) for r in runs])
+                    for t, runs in zip(texts.to_pylist(), gone.to_pylist())]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int32(), pa.int32()))],
+                                             names=["text", "words", "lines"])
+
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("later"), F.col(text_col).cast("binary").alias("text"))
+    marks = texts.select("later", F.explode(marks_of("text")).alias("mark")).checkpoint()
+    common = marks.groupBy("mark").agg(F.min("later").alias("earlier"), F.max("later").alias("last")).where(
+        "earlier < last").select(reshuffled("mark"), "earlier")
+    held = (marks.join(common, "mark").groupBy("later")
+            .agg(F.collect_set("mark").alias("marks"), F.collect_set("earlier").alias("earlier"))
+            .select(reshuffled("later"), "marks", "earlier").checkpoint())
+    may_repeat = id_filter(held, "later")
+    rows = (texts.where(may_repeat("later")).join(held, "later")
+            .select("later", "earlier", passages("text", "marks").alias("words")).checkpoint())
+    pairs = rows.select("later", F.explode("earlier").alias("earlier"), "words").where("later > earlier")
+    theirs = rows.select(F.col("later").alias("earlier"), F.col("words").alias("their_words"))
+    pairs = pairs.join(theirs, "earlier").select("later", compared("words", "their_words").alias("c")).select("later", "c.*").checkpoint()
+    rest = pairs.select("later", F.explode("rest").alias("hash"))
+    first = rest.groupBy("hash").agg(F.min("later").alias("earlier"), F.max("later").alias("last")).where(
+        "earlier < last").select(reshuffled("hash"), "earlier")
+    rest = rest.join(first, "hash").where("later > earlier").select(
+        "later", F.struct(F.lit(min_words).alias("n"), "hash").alias("run"))
+    found = (pairs.select("later", F.explode("gone").alias("run")).unionByName(rest)
+             .groupBy("later").agg(F.collect_set("run").alias("_gone")).select(reshuffled("later").alias("_later"), "_gone"))
+    left = docs.drop("n_deleted_words", "n_deleted_lines").withColumn("_held", may_repeat(F.col(id_col).cast("bigint")))
+    changed = F.col("_gone").isNotNull()
+    same = left.where("not _held").withColumns({"n_deleted_words": F.lit(0), "n_deleted_lines": F.lit(0)})
+    return (left.where("_held").join(found, F.col(id_col) == F.col("_later"), "left")
+            .withColumn("_cut", cut(F.when(changed, F.col(text_col).cast("binary")), "_gone"))
+            .withColumn(text_col, F.when(changed, F.col("_cut.text").cast("string")).otherwise(F.col(text_col)))
+            .withColumns({"n_deleted_words": F.col("_cut.words"), "n_deleted_lines": F.col("_cut.lines")})
+            .drop("_later", "_gone", "_cut").unionByName(same).drop("_held"))

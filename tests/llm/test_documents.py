@@ -142,6 +142,37 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert out == {1: "\n".join(a), 2: f"{b[0]}\n{b[1]}", 3: f"{a[3]}\n{b[2]}", 4: "", 5: None, 6: "", 7: b[3]}
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    passage, rest = sentence(60)[:-1].split(), [sentence(20)[:-1] for _ in range(6)]
+    half, whole = " ".join(passage[:40]), " ".join(passage)
+    rows = [(1, f"{rest[0]} {half} {rest[1]}"), (2, f"{rest[2]} {whole} {rest[3]}\nend"),
+            (3, f"{rest[4]}\n{rest[5]}  {' '.join(passage[:30])}\n\n{' '.join(passage[30:])} {rest[0]}\n"),
+            (4, f"{half} {rest[5]}")]
+    out = {r.doc_id: (r.text, r.n_deleted_words) for r in line_dedup.drop_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: (f"{rest[4]}\n{rest[5]}\n{rest[0]}\n", 60), 4: (rows[3][1], 0)}
+
+
+def test_repeated_passages_match_brute_force(spark):
+    # Patchworks of a few long passages, cut at any word.
+    pool = [[rng.choice(VOCABULARY) for _ in range(150)] for _ in range(6)]
+    texts = []
+    for _ in range(80):
+        parts = []
+        for _ in range(rng.randint(1, 5)):
+            a = rng.randint(0, 110)
+            parts += rng.choice(pool)[a:a + rng.randint(20, 90)] + [rng.choice(VOCABULARY)]
+        texts.append(parts)
+    want, seen = {}, set()
+    for i, w in enumerate(texts):
+        runs = [tuple(w[k:k + 50]) for k in range(len(w) - 49)]
+        gone = {k + n for k, run in enumerate(runs) if run in seen for n in range(50)}
+        want[i] = " ".join(x for k, x in enumerate(w) if k not in gone)
+        seen.update(runs)
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(df).collect()} == want
+
+
 def test_patience_alignment():
     pairs = line_dedup.patience_align([1, 2, 3, 4, 9, 5], [0, 2, 3, 7, 5, 1])
     assert pairs == [(1, 1), (2, 2), (5, 4)]
