@@ -17,19 +17,22 @@ from kestrel.operators.graph import reshuffled
 from kestrel.session import work_dir
 
 
-def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    model = quality_classifier.train_quality_classifier(docs, _labels(spark, sf_dir))
+    model = quality_classifier.train_quality_classifier(docs, _table(spark, sf_dir, "labels"))
     return quality_classifier.classify_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 
 def keep_regular_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules."""
-    trees = quality_rules.train_quality_trees(docs, _labels(spark, sf_dir))
+    """Drop the documents that fail the quality rules.
+
+    The rules are learned from the original documents, as ``docs`` may hold hardly any bad ones.
+    """
+    trees = quality_rules.train_quality_trees(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
     return quality_rules.quality_rules(docs, trees).where("kept").select(*docs.columns)
 
 
@@ -64,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    docs = _table(spark, sf_dir, "documents")
     folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/stage-{number}"

@@ -68,6 +68,18 @@ def test_quality_rules(docs, labelled):
     assert all(r.kept for r in out if r.doc_id is not None and r.doc_id < 60)
 
 
+def test_pipeline_rules_learn_from_documents_that_are_gone(spark, labelled, tmp_path):
+    import corpus_pipeline
+
+    texts, labels = labelled
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    good = texts.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    missed = texts.where("doc_id = 0")  # bad, but within the hard limits
+    left = corpus_pipeline.keep_regular_documents(spark, good.unionByName(missed), str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {r.doc_id for r in good.collect()}
+
+
 def test_trees_are_monotonic():
     import numpy as np
 
