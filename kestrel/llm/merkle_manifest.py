@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from kestrel.llm.texts import broadcast_if_small
 from kestrel.operators.ranking import global_position
 from kestrel.session import checkpoint_root
 
 FAN_OUT = 3
-BROADCAST_BYTES = 32 << 20  # tables of groups beyond this size are joined by a shuffle
 
 _NODE = "tree bigint, pos bigint, digest string, height int"
 _PATH = "tree bigint, pos bigint, before array<string>, after array<string>, subroot string, root string"
@@ -154,10 +154,9 @@ def verify_rows(rows: DataFrame, id_col: str = "doc_id", group_col: str = "sourc
     # A tree is named by the position of its first leaf, which also puts the trees in order.
     trees = leaves.groupBy("member").agg(F.min("position").alias("tree"), F.count(F.lit(1)).alias("n"))
     trees = trees.withColumn("height", _height("n")).checkpoint()
-    n_trees, size, highest = trees.agg(
-        F.count(F.lit(1)), F.sum(F.coalesce(F.octet_length("member"), F.lit(0)) + 32), F.max("height")).first()
-    known = trees.select(F.col("member").alias("of"), "tree", "height")
-    leaves = leaves.join(F.broadcast(known) if (size or 0) <= BROADCAST_BYTES else known, F.expr("member <=> of")).select(
+    n_trees, highest = trees.agg(F.count(F.lit(1)), F.max("height")).first()
+    known = broadcast_if_small(trees.select(F.col("member").alias("of"), "tree", "height"))
+    leaves = leaves.join(known, F.expr("member <=> of")).select(
         "tree", (F.col("position") - F.col("tree")).alias("pos"), "digest", "height", "id", "received")
     tables = _climb(leaves, highest or 0, levels)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import line_dedup, near_duplicates, packing, piece_sampling, quality_classifier, quality_rules
-from kestrel.llm import suffix_tree, token_counts, toxicity, vector_join
+from kestrel.llm import source_divergence, suffix_tree, token_counts, toxicity, vector_join
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -90,3 +90,8 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text without the passages that an earlier document already has."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_passages(docs)
+
+
+def diverging_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each one apart."""
+    return source_divergence.source_divergence(_table(spark, base, "documents"))

@@ -70,6 +70,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
     return texts.join(F.broadcast(chosen), "_id").select("text", F.col("_target").alias("target"))
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """``df``, marked for a broadcast join if its measured size is within ``max_bytes``.
+
+    Reads ``df`` once, so pass a checkpointed table. Larger tables are joined by a shuffle.
+    """
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.simpleString() in ("string", "binary")]
+    row = sum(texts, F.lit(16 * len(df.columns))).cast("bigint")
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
 
