@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import billing, call_graph, campaigns, embeddings, events, orders, subscribers
-from kestrel.plans import models, quality, tickets, usage_ingest
+from kestrel.plans import erasure, models, network, quality, roaming, tickets, usage_ingest, value_forecast
 from kestrel.plans import usage_reports as ur
+from kestrel.session import work_dir
 from kestrel.sources.tables import SERVICE_TABLES, Tables
 
 
@@ -375,3 +376,34 @@ def arpu_by_tenure_band(spark: SparkSession, base: str) -> DataFrame:
     """2025 revenue and ARPU per tenure band and tariff."""
     t = Tables(spark, base)
     return billing.arpu_by_tenure_band(t.invoices, t.subscribers)
+
+
+# Network planning, partners and privacy. Jobs that write do so in a new folder under the checkpoint folder.
+
+def cell_neighbour_load_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Load of every cell against that of the cells within 2 km."""
+    return network.cell_neighbour_load_balance(Tables(spark, base).network_cells)
+
+
+def cloned_sim_suspects(spark: SparkSession, base: str) -> DataFrame:
+    """Usage in two places too far apart to travel between."""
+    t = Tables(spark, base)
+    return network.cloned_sim_suspects(_clean(t), t.cells)
+
+
+def roaming_partner_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Cost, retail charges and margin of payable roaming claims per partner and month."""
+    t = Tables(spark, base)
+    return roaming.settle_roaming(t.roaming_claims, t.roaming_partners, _clean(t), work_dir(spark, "roaming"))
+
+
+def subscriber_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Rows removed from each service table when deleted subscribers are erased."""
+    t = Tables(spark, base)
+    return erasure.erase_subscribers({name: t[name] for name in erasure.ERASED_FROM}, work_dir(spark, "erasure"))
+
+
+def subscriber_value_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Billed and forecast revenue of every subscriber for the second half of 2025."""
+    t = Tables(spark, base)
+    return value_forecast.run_value_forecast(t.subscribers, t.invoices, work_dir(spark, "value-forecast"))

@@ -47,6 +47,14 @@ SCHEMAS: dict[str, str] = {
         "closed_ts TIMESTAMP_NTZ, category STRING, priority INT, channel STRING, body STRING, "
         "tags ARRAY<STRING>, csat INT"
     ),
+    "roaming_partners": "network_code STRING, partner_name STRING, country STRING",
+    "roaming_claims": (
+        "claim_id BIGINT, network_code STRING, record_id BIGINT, event_ts TIMESTAMP_NTZ, "
+        "claimed_ts TIMESTAMP_NTZ, duration_s INT, volume_kb BIGINT, cost DOUBLE"
+    ),
+    "network_cells": (
+        "cell_id BIGINT, technology STRING, lat DOUBLE, lon DOUBLE, capacity_kbps BIGINT, busy_kbps BIGINT"
+    ),
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
     "customer": (

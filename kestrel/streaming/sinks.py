@@ -36,3 +36,13 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema:
     rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` whose write Spark has marked as complete."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [f.getPath().getName() for f in found if f.isDirectory()]
+    return [f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]

@@ -13,7 +13,7 @@ TABLES = [
     "tariffs", "cells", "subscribers", "subscriber_changes", "usage_records", "invoices",
     "campaign_contacts", "support_tickets", "region", "nation", "customer", "supplier", "part",
     "orders", "lineitem", "events", "documents", "embeddings", "pages", "benchmark", "labels",
-    "conversations",
+    "conversations", "roaming_partners", "roaming_claims", "network_cells",
 ]
 
 
