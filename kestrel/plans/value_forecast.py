@@ -1,6 +1,6 @@
 """Forecast of what each subscriber will be billed, from what was known on the day it is made.
 
-The model predicts one quarter from the quarter before. It is trained on the last quarter before the
+The model predicts one quarter from the bills before it. It is trained on the last quarter before the
 forecast day and then applied from that day on, twice for half a year: the first predicted quarter is
 the history of the second. Both steps see the tables through :func:`known_on`, which hides every later
 bill and every later end of a contract.
@@ -39,11 +39,11 @@ def _between(start: dt.date, end: dt.date) -> Column:
 
 
 def quarter_features(customers: DataFrame, bills: DataFrame, day: dt.date) -> DataFrame:
-    """A quarter's revenue at the usual and at the latest monthly bill of the quarter before ``day``.
+    """A quarter's revenue at the usual and at the latest monthly bill of the half year before ``day``.
 
     Customers without a bill in it are taken to pay what others on their tariff do.
     """
-    recent = bills.where(_between(months_after(day, -3), day)).groupBy("subscriber_id", "period_start").agg(F.sum("cents").alias("cents"))
+    recent = bills.where(_between(months_after(day, -6), day)).groupBy("subscriber_id", "period_start").agg(F.sum("cents").alias("cents"))
     recent = recent.groupBy("subscriber_id").agg(F.avg("cents").alias("usual"), F.max_by("cents", "period_start").alias("latest"))
     own = customers.join(recent, "subscriber_id", "left")
     tariff = own.groupBy("tariff_code").agg(F.avg("usual").alias("tariff_usual")).withColumnRenamed("tariff_code", "_tariff")
@@ -53,7 +53,7 @@ def quarter_features(customers: DataFrame, bills: DataFrame, day: dt.date) -> Da
 
 
 def train_quarter_model(subscribers: DataFrame, invoices: DataFrame, day: dt.date) -> PipelineModel | None:
-    """Revenue of the quarter that ends on ``day`` from the quarter before it; None without customers.
+    """Revenue of the quarter that ends on ``day`` from the bills before it; None without customers.
 
     Rows weigh less the larger their bills are, so that one very large account does not set the line.
     """
