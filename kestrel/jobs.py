@@ -327,12 +327,12 @@ def call_graph_pagerank(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold churn probability for every subscriber."""
-    return models.churn_model_scores(churn_feature_table(spark, base))
+    return models.run_churn_model(churn_feature_table(spark, base), work_dir(spark, "churn-model"))
 
 
 def ticket_category_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold predicted category for every ticket."""
-    return models.ticket_category_classifier(Tables(spark, base).support_tickets)
+    return models.run_ticket_classifier(Tables(spark, base).support_tickets, work_dir(spark, "ticket-model"))
 
 
 def subscriber_usage_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,11 @@ INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 
 def event_daily_moving_average(events: DataFrame) -> DataFrame:
-    """Daily counts and value sums per event type over a gap-free calendar, with a 7-day mean."""
+    """Daily counts and value sums per event type over a gap-free calendar, with a 7-day mean.
+
+    Events without a timestamp have no day and are left out, with types that only they have.
+    """
+    events = events.where("ts is not null")
     daily = events.groupBy(F.to_date("ts").alias("day"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
@@ -181,7 +185,7 @@ def write_event_props(events: DataFrame, typed_path: str, quarantine_path: str)
 EVENT_DAILY_MOVING_AVERAGE_SQL = """
 WITH b AS (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM events),
 d AS (SELECT CAST(x AS DATE) AS day FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) t(x)),
-ty AS (SELECT DISTINCT event_type FROM events),
+ty AS (SELECT DISTINCT event_type FROM events WHERE ts IS NOT NULL),
 c AS (SELECT CAST(ts AS DATE) AS day, event_type, count(*) AS n, coalesce(sum(value), 0.0) AS v
       FROM events GROUP BY ALL),
 g AS (SELECT d.day, ty.event_type, CAST(coalesce(c.n, 0) AS BIGINT) AS n_events,

@@ -8,10 +8,8 @@ continues from the last committed batch: nothing is lost and nothing is counted
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions.columns import cents, hour_start, month_start
 from kestrel.operators.dedup import keep_first
@@ -118,68 +116,59 @@ ALERT_SCHEMA = (
     "subscriber_id BIGINT, event_month DATE, record_id BIGINT, event_ts TIMESTAMP_NTZ, "
     "received_ts TIMESTAMP_NTZ, total_cents BIGINT"
 )
-ALERT_STATE_SCHEMA = "total BIGINT, alerted BOOLEAN, seen ARRAY<BIGINT>"
+TOTAL_SCHEMA = "subscriber_id BIGINT, event_month DATE, c BIGINT"
 ALERT_THRESHOLD_CENTS = 5000
 
 
-def _alert_fn(threshold: int):
-    def step(key, batches, state: GroupState):
-        total, alerted, seen = (0, False, []) if not state.exists else state.get
-        seen = set(seen or [])
-        out = []
-        if alerted:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["received_ts", "record_id"], kind="stable")
-        for row in pdf.itertuples(index=False):
-            if row.record_id in seen:
-                continue
-            seen.add(row.record_id)
-            if pd.isna(row.c):
-                continue
-            total += int(row.c)
-            if total >= threshold:
-                out.append((key[0], key[1], row.record_id, row.event_ts, row.received_ts, total))
-                alerted = True
-                break
-        # Once alerted, the subscriber-month needs no more ids: later records never move it.
-        state.update((total, alerted, [] if alerted else sorted(seen)))
-        if out:
-            yield pd.DataFrame(
-                out, columns=["subscriber_id", "event_month", "record_id", "event_ts", "received_ts", "total_cents"]
-            )
-
-    return step
-
-
 def run_bill_shock_alerts(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, threshold_cents: int = ALERT_THRESHOLD_CENTS,
 ) -> None:
     """Alert once when a subscriber's out-of-bundle charges in a month first reach the threshold.
 
-    State per (subscriber, month): running total in cents, whether it alerted, and the ids of
-    records already delivered (a copy never counts, even if the first delivery had no charge or was
-    invalid). The alert stream
-    goes to a Parquet file sink, whose commit log makes each alert appear exactly once.
+    Copies are dropped by record id before anything else, so a copy never counts, even if the first
+    delivery had no charge or no subscriber. Each batch then adds its charges, in order of arrival, to
+    the sums of earlier batches; between batches only one sum per subscriber, month and batch is kept.
+    Each batch writes its own partitions, so a repeated batch replaces itself.
     """
     raw = _source(spark, "usage_records", source_dir, files_per_batch)
-    charged = raw.filter(F.col("subscriber_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "subscriber_id", month_start("event_ts").alias("event_month"), "record_id", "event_ts",
-        "received_ts", F.when(reject_reason().isNull(), cents("charge")).alias("c"),
-    )
-    alerts = charged.groupBy("subscriber_id", "event_month").applyInPandasWithState(
-        _alert_fn(threshold_cents), ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", sink_dir), checkpoint_dir)
+    root = sink_dir.rstrip("/")
+    month = ["subscriber_id", "event_month"]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        first = _first_deliveries(spark, f"{root}/seen", batch, batch_id).cache()
+        charged = first.filter(reject_reason().isNull() & F.col("charge").isNotNull() & F.col("event_ts").isNotNull()).select(
+            "subscriber_id", month_start("event_ts").alias("event_month"), "record_id", "event_ts", "received_ts",
+            cents("charge").alias("c"),
+        )
+        before = _earlier(spark, f"{root}/totals", TOTAL_SCHEMA, batch_id).groupBy(*month).agg(F.sum("c").alias("before"))
+        alerted = _earlier(spark, f"{root}/alerts", ALERT_SCHEMA, batch_id).select(*month)
+        arrived = Window.partitionBy(*month).orderBy("received_ts", "record_id")
+        running = charged.join(alerted, month, "left_anti").join(before, month, "left").withColumn(
+            "total_cents", F.coalesce("before", F.lit(0)) + F.sum("c").over(arrived.rowsBetween(Window.unboundedPreceding, 0)))
+        reached = running.filter(F.col("total_cents") >= threshold_cents)
+        alerts = reached.withColumn("_n", F.row_number().over(arrived)).filter("_n = 1").select(
+            *month, "record_id", "event_ts", "received_ts", "total_cents")
+        batch_partition_writer(f"{root}/alerts")(alerts, batch_id)
+        batch_partition_writer(f"{root}/totals")(charged.groupBy(*month).agg(F.sum("c").alias("c")), batch_id)
+        batch_partition_writer(f"{root}/seen")(first.select("record_id"), batch_id)
+        first.unpersist()
+
+    _run(raw.writeStream.foreachBatch(each), checkpoint_dir)
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` wrote to a sink."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def read_bill_shock_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    if not path_exists(spark, sink_dir):
+    path = f"{sink_dir.rstrip('/')}/alerts"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink_dir)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
 
 
 # Daily usage summary, merged batch by batch ------------------------------------------------------

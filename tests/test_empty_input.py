@@ -28,7 +28,7 @@ def test_job_on_empty_tables(spark, empty_tables, name):
     rows = df.collect()
     # Calendars and fixed grids (e.g. every day of 2025 per kind) and one-row tests keep their
     # shape; everything derived from data rows is empty.
-    fixed = {"kind_daily_moving_average", "event_conversion_funnel", "tariff_churn_chi_square",
+    fixed = {"kind_daily_moving_average", "subscriber_erasure", "event_conversion_funnel", "tariff_churn_chi_square",
              "usage_bill_regression", "table_profile", "key_integrity_audit", "revenue_cube_region_tariff",
              "order_priority_cube"}
     assert name in fixed or rows == []

@@ -85,3 +85,27 @@ def test_forecast_without_customers(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     assert value_forecast.run_value_forecast(t.subscribers.limit(0), t.invoices, f"{tmp_path}/a").collect() == []
     assert value_forecast.months_after(dt.date(2025, 1, 1), -3) == dt.date(2024, 10, 1)
+
+
+def test_model_jobs_save_and_report(spark, sf001, tmp_path):
+    from kestrel import jobs
+    from kestrel.plans import models
+
+    t = Tables(spark, sf001)
+    churn = models.run_churn_model(jobs.churn_feature_table(spark, sf001), f"{tmp_path}/churn")
+    report = spark.read.parquet(f"{tmp_path}/churn/report").first()
+    assert report.n_scored == churn.count() == t.subscribers.count() and report.auc > 0.65
+    routed = models.run_ticket_classifier(t.support_tickets, f"{tmp_path}/tickets")
+    report = spark.read.parquet(f"{tmp_path}/tickets/report").first()
+    assert report.n_predicted == routed.count() and report.accuracy > 0.5
+    for name in ("churn", "tickets"):
+        assert PipelineModel.load(f"{tmp_path}/{name}/model").stages
+
+
+def test_types_without_a_timestamp_have_no_series(spark):
+    from kestrel.plans.events import event_daily_moving_average
+
+    rows = [("2025-03-01 10:00:00", "view"), ("2025-03-03 10:00:00", "view"), (None, "view"), (None, "lost")]
+    events = spark.createDataFrame(rows, "ts string, event_type string").select(
+        F.col("ts").cast("timestamp_ntz"), "event_type", F.lit(1.0).alias("value"))
+    assert sorted((r.event_type, r.n_events) for r in event_daily_moving_average(events).collect()) == [("view", 0), ("view", 1), ("view", 1)]

@@ -53,6 +53,22 @@ def test_bill_shock_alerts_fire_once_and_survive_restart(spark):
     assert got == [(7, "2025-03-01", 5, 5000), (7, "2025-04-01", 8, 6000), (8, "2025-03-01", 7, 5000)]
 
 
+def test_the_first_delivery_decides_about_a_charge(spark):
+    """Made-up copies that differ: only what arrived first counts, within a batch and across batches."""
+    root = tempfile.mkdtemp(prefix="shock-")
+    src, sink, ck = f"{root}/src", f"{root}/sink", f"{root}/ck"
+    _land(spark, [_usage(1, None, T(2025, 3, 1, 10), T(2025, 3, 1, 10), 60.0), _usage(2, 7, T(2025, 3, 1, 10), T(2025, 3, 1, 10), None),
+                  _usage(3, 9, T(2025, 3, 1, 10), T(2025, 3, 1, 12), 80.0), _usage(3, 9, T(2025, 3, 1, 10), T(2025, 3, 1, 11), 1.0)], src, "a")
+    stream.run_bill_shock_alerts(spark, src, sink, ck, files_per_batch=1)
+    _land(spark, [_usage(1, 7, T(2025, 3, 1, 10), T(2025, 3, 2, 10), 60.0), _usage(2, 7, T(2025, 3, 1, 10), T(2025, 3, 2, 10), 70.0),
+                  _usage(4, 9, T(2025, 3, 1, 10), T(2025, 3, 2, 10), 48.0)], src, "b")
+    stream.run_bill_shock_alerts(spark, src, sink, ck, files_per_batch=1)
+    assert stream.read_bill_shock_alerts(spark, sink).collect() == []
+    _land(spark, [_usage(5, 9, T(2025, 3, 9, 10), T(2025, 3, 9, 10), 1.0)], src, "c")
+    stream.run_bill_shock_alerts(spark, src, sink, ck, files_per_batch=1)
+    assert [(r.subscriber_id, r.record_id, r.total_cents) for r in stream.read_bill_shock_alerts(spark, sink).collect()] == [(9, 5, 5000)]
+
+
 def test_hourly_usage_counts_late_copies_once(spark):
     root = tempfile.mkdtemp(prefix="hourly-")
     src, sink, ck = f"{root}/src", f"{root}/sink", f"{root}/ck"
