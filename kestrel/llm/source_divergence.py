@@ -182,7 +182,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, lang_c
                          for c, a in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
     kept = shared_terms(docs, min_docs)
     counts = docs.mapInArrow(_count_terms(BitMap(kept)), "lang binary, source binary, term binary, n bigint")
-    counts = counts.join(kept, ["lang", "term"]).groupBy("lang", "term", "source").agg(F.sum("n").alias("n")).checkpoint()
+    # One shuffle by term serves the sums and the exact filter.
+    counts = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    counts = counts.join(kept, ["lang", "term"], "left_semi").checkpoint()
 
     # Every source with its number of occurrences, its language's, and the share of a term it lacks.
     sources = docs.select("lang", "source").distinct().join(
