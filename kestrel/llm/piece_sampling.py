@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A unit: the spaces before a run of other characters and that run; line ends stand alone.
@@ -70,9 +70,20 @@ class PieceTable:
                 self.piece[n], self.log_weight[n] = weight[text]
                 self.is_character[n] = len(text.decode()) == 1
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text of a segmentation, without the space that encoding puts in front."""
-        return b"".join(map(self.text.__getitem__, ids))[1:]
+        self.length = np.fromiter(map(len, self.text), np.int64, len(self.text))
+        self.start = np.cumsum(self.length) - self.length
+        self.bytes = np.frombuffer(b"".join(self.text), np.uint8)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The texts of segmentations that lie one after the other, cut at ``offsets``.
+
+        Encoding puts a space in front of a text, which is left out again.
+        """
+        length = self.length[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        text = self.bytes[np.repeat(self.start[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+        cuts = ends[offsets].tolist()
+        return [text[a + 1:b] for a, b in zip(cuts, cuts[1:])]
 
 
 class Lattices:
@@ -259,7 +270,7 @@ def sample_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                 texts = [t.as_py() or b"" for t in part["text"]]
                 ids, n = segment(texts, part["key"].to_pylist(), lattices)
                 offsets = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
-                same = [table.decode(ids[a:b].tolist()) == t for a, b, t in zip(offsets, offsets[1:], texts)]
+                same = [decoded == t for decoded, t in zip(table.decode(ids, offsets), texts)]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(n.astype(np.int64)),
                      pa.array(same)], names=["doc_id", "ids", "n_pieces", "lossless"])
@@ -268,3 +279,24 @@ def sample_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                          F.col(text_col).cast("binary").alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {kind}, ids array<int>, n_pieces bigint, lossless boolean")
+
+
+def decode_pieces(ids: str | Column, model_path: str) -> Column:
+    """The texts of a column of piece ids, as :func:`sample_pieces` returns them.
+
+    Texts that were not valid UTF-8 come back with their exact bytes. No ids give an empty text, and
+    null ids or a list with a null give null.
+    """
+    with open(model_path, "rb") as f:
+        model = f.read()
+
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = PieceTable(model)
+        for batch in batches:
+            lists = [None if x is None or None in x else x for x in batch.to_pylist()]
+            offsets = np.cumsum([0, *(len(x or ()) for x in lists)])
+            flat = np.fromiter((i for x in lists for i in x or ()), np.int64, offsets[-1])
+            yield pa.array([None if x is None else t for x, t in zip(lists, table.decode(flat, offsets))], pa.binary())
+
+    return decode(ids).cast("string")

@@ -233,6 +233,18 @@ def test_sampled_segmentations_are_lossless_and_reproducible(docs):
     assert sorted(first, key=key) != sorted(other, key=key)
 
 
+def test_stored_ids_are_decoded(spark, docs):
+    path = os.path.join(os.path.dirname(tokenizer()), "piece_bpe_32k.model")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "text").cache()
+    pieces = piece_sampling.sample_pieces(texts, path, id_col="row")
+    back = pieces.select(F.col("doc_id").alias("row"), piece_sampling.decode_pieces("ids", path).alias("decoded"))
+    assert texts.join(back, "row").where("coalesce(text, '') <> decoded or decoded is null").collect() == []
+    assert back.count() == texts.count()
+    odd = spark.createDataFrame([(None,), ([],), ([None],)], "ids array<int>")
+    assert [r[0] for r in odd.select(piece_sampling.decode_pieces("ids", path)).collect()] == [None, "", None]
+    assert piece_sampling.sample_pieces(docs.limit(0), path).collect() == []
+
+
 def test_segmentations_are_drawn_by_their_weight():
     from collections import Counter
 
