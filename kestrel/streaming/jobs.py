@@ -168,7 +168,7 @@ def read_bill_shock_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
     path = f"{sink_dir.rstrip('/')}/alerts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+    return spark.read.schema(f"{ALERT_SCHEMA}, batch_id BIGINT").parquet(path).drop("batch_id")
 
 
 # Daily usage summary, merged batch by batch ------------------------------------------------------

@@ -51,6 +51,8 @@ def test_bill_shock_alerts_fire_once_and_survive_restart(spark):
     got = sorted((r.subscriber_id, str(r.event_month), r.record_id, r.total_cents)
                  for r in stream.read_bill_shock_alerts(spark, sink).collect())
     assert got == [(7, "2025-03-01", 5, 5000), (7, "2025-04-01", 8, 6000), (8, "2025-03-01", 7, 5000)]
+    assert stream.read_bill_shock_alerts(spark, sink).columns == [
+        "subscriber_id", "event_month", "record_id", "event_ts", "received_ts", "total_cents"]
 
 
 def test_the_first_delivery_decides_about_a_charge(spark):
