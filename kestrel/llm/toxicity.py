@@ -40,22 +40,26 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(_TO_SPACE).split()
 
 
-def evidence(words: Iterable[bytes]) -> set[bytes]:
+def evidence(words: Iterable[bytes], names: frozenset[bytes]) -> set[bytes]:
     """The model's features: the distinct words, and the stems (first six bytes, marked with ``~``)
-    of the longer ones, so that inflected forms support each other."""
+    of the longer ones, so that inflected forms support each other.
+
+    Names of groups have no stem: a swap then changes nothing but the two words that are penalised.
+    """
     distinct = set(words)
-    return distinct | {w[:6] + b"~" for w in distinct if len(w) > 6}
+    return distinct | {w[:6] + b"~" for w in distinct if len(w) > 6 and w not in names}
 
 
 @dataclass
 class ToxicityModel:
     weights: dict[bytes, float]
     bias: float
+    names: frozenset[bytes]
 
     def score(self, text: bytes) -> float:
         """Probability of toxicity from the distinct words and stems of the text."""
         get = self.weights.get
-        return float(sigmoid(np.array(self.bias + sum(get(w, 0.0) for w in evidence(words_of(text))))))
+        return float(sigmoid(np.array(self.bias + sum(get(w, 0.0) for w in evidence(words_of(text), self.names)))))
 
 
 def swapped_pairs(text: bytes, kinds: Sequence[Sequence[bytes]]) -> Counter:
@@ -91,12 +95,13 @@ def fit_toxicity(texts: Iterable[bytes], y: np.ndarray, identity_terms: Sequence
     Without rows of both classes, every text scores near the share of toxic rows.
     """
     kinds = [[t.encode() for t in kind] for kind in identity_terms]
+    names = frozenset(t for kind in kinds for t in kind)
     sets, swaps = [], Counter()
     for text in texts:
-        sets.append(evidence(words_of(text)))
+        sets.append(evidence(words_of(text), names))
         swaps.update(swapped_pairs(text, kinds))
     if len(y) == 0 or y.min() == y.max():
-        return ToxicityModel({}, 0.0 if len(y) == 0 else (3.0 if y[0] == 1 else -3.0))
+        return ToxicityModel({}, 0.0 if len(y) == 0 else (3.0 if y[0] == 1 else -3.0), names)
     vocabulary = choose_words(sets, y, n_words, min_docs)
     vocabulary += sorted({t for pair in swaps for t in pair} - set(vocabulary))
     index = {w: i for i, w in enumerate(vocabulary)}
@@ -118,7 +123,7 @@ def fit_toxicity(texts: Iterable[bytes], y: np.ndarray, identity_terms: Sequence
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
         move = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return ToxicityModel({word: float(x) for word, x in zip(vocabulary, w)}, float(bias))
+    return ToxicityModel({word: float(x) for word, x in zip(vocabulary, w)}, float(bias), names)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, **options) -> ToxicityModel:

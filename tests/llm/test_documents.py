@@ -115,6 +115,19 @@ def test_counterfactual_penalty_spares_group_names():
     assert toxicity.fit_toxicity(texts, y, counterfactual=100.0).score(neutral) < min(0.5, plain)
 
 
+def test_swapping_group_names_hardly_moves_a_score():
+    """Long names too, which could otherwise count through their stems; the texts are made up."""
+    import numpy as np
+
+    texts = [b"those immigrants idiot people", b"immigrants fool go away", b"refugees sing here", b"natives sing", b"fine day today"] * 20
+    y = np.array([1, 1, 0, 0, 0] * 20)
+    model = toxicity.fit_toxicity(texts, y, counterfactual=1000.0)
+    for kind in toxicity.IDENTITY_TERMS:
+        scores = [model.score(f"the {name} sing".encode()) for name in kind]
+        assert max(scores) - min(scores) < 0.01
+        assert all(model.score(f"those {name} idiot people".encode()) > 0.5 for name in kind)
+
+
 def test_near_duplicates_match_brute_force(docs):
     out = near_duplicates.near_duplicates(docs, words_each=2).where("doc_id is not null").distinct().collect()
     sets = {}
