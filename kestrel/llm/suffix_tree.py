@@ -5,6 +5,11 @@ sequence, seen or unseen, has a probability. The tree keeps a context of one to
 its next-byte distribution diverges enough from that of the context one byte shorter; each kept
 distribution is smoothed with the shorter one's. A byte is scored in the longest kept context that
 ends before it. For comparison, an add-one unigram model over whole words scores the same texts.
+
+The tree is a Spark table and grows with the corpus: every context that passes the test is in it. A
+byte with the five before it is a gram, and its probability does not depend on the rest of the text.
+So the most frequent grams' scores are broadcast, and the other grams of the texts are looked up in
+the tree by joins, each distinct one once.
 """
 
 from __future__ import annotations
@@ -17,10 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.texts import text_function
+from kestrel.llm.texts import broadcast_if_small, text_function
 from kestrel.operators.graph import reshuffled
 from kestrel.session import checkpoint_root
 
@@ -42,13 +47,19 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return k[starts], np.add.reduceat(n, starts) if len(k) else n
 
 
-def gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of (context, next byte); the next byte is the lowest byte of the key, the context's
-    nearest byte the second lowest, and so on."""
-    b = np.frombuffer(_PAD + _PAD.join(texts), np.uint8).astype(np.int64)
-    key = np.zeros(len(b) - DEPTH, np.int64)
-    for k in range(DEPTH + 1):
+def byte_grams(b: np.ndarray) -> np.ndarray:
+    """(context, next byte) of every byte from position ``DEPTH`` on; the next byte is the lowest byte
+    of the key, the context's nearest byte the second lowest, and so on."""
+    b = b.astype(np.int64)
+    key = b[DEPTH:].copy()
+    for k in range(1, DEPTH + 1):
         key |= b[DEPTH - k:len(b) - k] << (8 * k)
+    return key
+
+
+def gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts and how often each occurs."""
+    key = byte_grams(np.frombuffer(_PAD + _PAD.join(texts), np.uint8))
     own = np.ones(len(key), bool)
     at = 0
     for t in texts:  # the padding between texts is context, never something to predict
@@ -100,93 +111,119 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+class GramScores:
+    """Scores of frequent grams in a hash table of arrays, for lookups of a whole text at once."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray):
+        self.bits = max(4, int(2 * len(keys)).bit_length())
+        self.keys = np.full(1 << self.bits, -1, np.int64)
+        self.scores = np.zeros(1 << self.bits, np.float32)
+        todo, slots = np.arange(len(keys)), self.slots(keys)
+        while len(todo):
+            free = todo[self.keys[slots[todo]] == -1]
+            free = free[np.unique(slots[free], return_index=True)[1]]  # one key for each free slot
+            self.keys[slots[free]], self.scores[slots[free]] = keys[free], scores[free]
+            todo = todo[self.keys[slots[todo]] != keys[todo]]
+            slots[todo] = (slots[todo] + 1) % len(self.keys)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def look_up(self, keys: np.ndarray) -> tuple[float, np.ndarray]:
+        """(sum of the scores of the grams that are held, all others)."""
+        slots = self.slots(keys)
+        scores = self.scores[slots]
+        held = self.keys[slots]
+        open_at = np.flatnonzero(held != keys)
+        scores[open_at] = 0
+        missing = []
+        while len(open_at):
+            empty = self.keys[slots[open_at]] == -1
+            missing.append(open_at[empty])
+            open_at = open_at[~empty]
+            slots[open_at] = (slots[open_at] + 1) % len(self.keys)
+            hit = self.keys[slots[open_at]] == keys[open_at]
+            scores[open_at[hit]] = self.scores[slots[open_at[hit]]]
+            open_at = open_at[~hit]
+        return float(scores.sum(dtype=np.float64)), keys[np.concatenate(missing)] if missing else keys[:0]
+
+
+def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
+    """The rows of (key, n) with the largest ``n``, as many whole steps of ``n`` as fit in ``max_rows``.
+
+    Only the number of rows per step reaches the driver; a step is a sixteenth of a doubling.
+    """
+    step = F.floor(16 * F.log2("n")).cast("int")
+    held, lowest = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):  # at most 16 * 63 rows
+        held += row["count"]
+        if held > max_rows:
+            break
+        lowest = row["step"]
+    return counts.where(F.lit(False) if lowest is None else step >= lowest)
+
+
+def _last_bytes(key: str, length: int) -> Column:
+    return F.col(key).bitwiseAND(F.lit((1 << 8 * length) - 1))
+
+
 @dataclass
 class SuffixTree:
-    """``child[state, byte]`` is the state of the context grown by that earlier byte (0: not kept);
-    ``log_probability[state, byte]`` is that of the next byte, in base 10. State 0 has no context."""
-
-    child: np.ndarray
-    log_probability: np.ndarray
-
-    def byte_scores(self, b: np.ndarray) -> np.ndarray:
-        """The score of every byte from position ``DEPTH`` on, in its longest kept context."""
-        n = len(b) - DEPTH
-        state, open_at, at = np.zeros(n, np.int32), np.arange(n), np.zeros(n, np.int32)
-        for k in range(1, DEPTH + 1):
-            at = self.child[at, b[open_at + (DEPTH - k)]].astype(np.int32)
-            alive = at > 0
-            open_at, at = open_at[alive], at[alive]
-            state[open_at] = at
-        return self.log_probability[state, b[DEPTH:]]
-
-    def score(self, text: bytes) -> float:
-        """log10 probability of a text given as lower-case words joined by spaces, with its end."""
-        return float(self.byte_scores(np.frombuffer(_PAD + text, np.uint8)).sum(dtype=np.float64))
-
-
-def build_tree(contexts: list[tuple[int, int, dict[int, int]]]) -> SuffixTree:
-    """Tree of (length, context key, next-byte counts), which must hold every shorter context too."""
-    contexts = sorted(contexts, key=lambda c: c[:2])
-    child = np.zeros((max(len(contexts), 1), 256), np.uint16)
-    p = np.full((max(len(contexts), 1), 256), 1 / 256)
-    state = {(0, 0): 0}
-    for i, (length, key, following) in enumerate(contexts):
-        parent = None
-        if length:
-            parent = state[length - 1, key & ((1 << 8 * (length - 1)) - 1)]
-            state[length, key] = i
-            child[parent, key >> 8 * (length - 1)] = i
-        shorter = p[parent] if length else np.full(256, 1 / 256)
-        weight = float(len(following) + 1)
-        row = weight * shorter
-        row[list(following)] += list(following.values())
-        p[i] = row / (sum(following.values()) + weight)
-    return SuffixTree(child, np.log10(p).astype(np.float32))
-
-
-def fit_suffix_tree(counts: DataFrame, max_states: int = 16_384, min_gain: float = 12.0) -> SuffixTree:
-    """Choose the contexts and smooth their distributions.
+    """``following`` (length, key, n) counts the next bytes of every context; ``contexts`` (length,
+    context, total, weight) holds the kept ones, with the weight of the shorter context's distribution."""
+
+    following: DataFrame
+    contexts: DataFrame
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """(key, p) for the distinct grams in the column ``key``: the probability of each one's last byte.
+
+        Goes from short to long contexts; a context that is not kept passes on the shorter one's value.
+        """
+        p = None
+        for length in range(DEPTH + 1):
+            now = grams.select(_last_bytes("key", length + 1).alias("key")).distinct().withColumn("context", F.shiftright("key", 8))
+            now = now.join(self.following.where(F.col("length") == length).select("key", "n"), "key", "left")
+            now = now.join(self.contexts.where(F.col("length") == length).drop("length"), "context", "left")
+            if p is None:
+                now = now.withColumn("shorter", F.lit(1 / 256))
+            else:
+                now = now.withColumn("short_key", _last_bytes("key", length)).join(
+                    p.select(F.col("key").alias("short_key"), F.col("p").alias("shorter")), "short_key")
+            own = (F.coalesce("n", F.lit(0)) + F.col("weight") * F.col("shorter")) / (F.col("total") + F.col("weight"))
+            p = now.select("key", F.coalesce(own, "shorter").alias("p"))
+        return p
+
+
+def fit_suffix_tree(counts: DataFrame, min_gain: float = 12.0) -> SuffixTree:
+    """Choose the contexts of the grams in ``counts``.
 
     A context is kept if it raises the log likelihood of the bytes that follow it by at least
-    ``min_gain`` over the next shorter context, and so is every shorter context of a kept one.
-    ``max_states`` (below 65,536) is the size of the model: the contexts with the largest gains.
+    ``min_gain`` over the next shorter context, and so is every shorter context of a kept one. A
+    context followed by k different bytes gives the shorter one's distribution the weight k + 1.
     """
     level = counts.where("not is_word").select("key", "n")
-    levels = {DEPTH: level}
+    table = level.select(F.lit(DEPTH).alias("length"), "key", "n")
     for length in range(DEPTH - 1, -1, -1):
-        mask = (1 << 8 * (length + 1)) - 1
-        level = level.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        levels[length] = level
-    parts = [df.select(F.lit(length).alias("length"), "key", "n") for length, df in levels.items()]
-    table = parts[0]
-    for part in parts[1:]:
-        table = table.unionByName(part)
+        level = level.groupBy(_last_bytes("key", length + 1).alias("key")).agg(F.sum("n").alias("n"))
+        table = table.unionByName(level.select(F.lit(length).alias("length"), "key", "n"))
     table = table.withColumn("context", F.shiftright("key", 8)).checkpoint()
-    total = table.groupBy("length", "context").agg(F.sum("n").alias("total"))
-    table = table.join(total.select("length", reshuffled("context"), "total"), ["length", "context"]).checkpoint()
-    mask = F.expr("shiftleft(1L, 8 * length) - 1")  # the key of the same next byte one level up
-    shorter = table.select((F.col("length") + 1).alias("length"), F.col("key").alias("short_key"),
-                           (F.col("n") / F.col("total")).alias("short_p"))
-    gain = (table.where("length > 0").withColumn("short_key", F.col("key").bitwiseAND(mask))
+    totals = table.groupBy("length", "context").agg(
+        F.sum("n").alias("total"), (F.count(F.lit(1)) + 1).alias("weight")).checkpoint()
+    shares = table.join(totals, ["length", "context"]).select(
+        "length", "context", "key", "n", (F.col("n") / F.col("total")).alias("share")).checkpoint()
+    shorter = shares.select((F.col("length") + 1).alias("length"), F.col("key").alias("short_key"), F.col("share").alias("short_share"))
+    gain = (shares.where("length > 0").withColumn("short_key", F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1")))
             .join(shorter, ["length", "short_key"]).groupBy("length", "context")
-            .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("short_p"))).alias("gain")))
-    best = gain.where(F.col("gain") >= min_gain).orderBy(F.desc("gain"), "length", "context").limit(max_states // 2).collect()
-    chosen = {(0, 0)}
-    for row in best:  # at most max_states / 2 rows, largest gain first
-        needed = {(k, row["context"] & ((1 << 8 * k) - 1)) for k in range(1, row["length"] + 1)} - chosen
-        if len(chosen) + len(needed) <= max_states:
-            chosen |= needed
-    spark = counts.sparkSession
-    keep = spark.createDataFrame(sorted(chosen), "length int, context bigint")
-    following: dict[tuple[int, int], dict[int, int]] = {c: {} for c in chosen}
-    rows = table.join(F.broadcast(keep), ["length", "context"]).select("length", "context", "key", "n").toArrow()
-    for length, context, key, n in zip(*(c.to_pylist() for c in rows.columns)):
-        following[length, context][key & 255] = n
-    return build_tree([(*c, f) for c, f in following.items()])
+            .agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("short_share"))).alias("gain")))
+    kept = gain.where(F.col("gain") >= min_gain).select("context", F.explode(F.sequence(F.lit(1), "length")).alias("length")).select(
+        "length", F.col("context").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1")).alias("context")).distinct()
+    contexts = totals.join(kept, ["length", "context"], "left_semi").unionByName(totals.where("length = 0"))
+    return SuffixTree(table.drop("context"), contexts.checkpoint())
 
 
 def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_states: int = 16_384, common_words: int = 100_000) -> DataFrame:
+                   common_words: int = 100_000, common_grams: int = 1_000_000) -> DataFrame:
     """Score every text of ``docs`` with models learned from all texts of ``training``.
 
     Returns (doc_id, n_tokens, n_known, train_tokens, base_score, score) per row. Tokens are the
@@ -195,22 +232,25 @@ def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     Null and empty texts are an end alone. Repeated rows count as often as they occur. Words are told
     apart by 64-bit hashes.
 
-    The ``common_words`` most frequent words are broadcast; the other words of a text, few by nature,
-    are joined with the counts.
+    At most ``common_words`` words and ``common_grams`` grams, the most frequent ones, are broadcast with
+    their scores; the others, few in a text by nature, are joined with the counts and the tree.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     counts = corpus_counts(training.select(F.col(text_col).cast("binary").alias("text"))).checkpoint()
     words = counts.where("is_word").select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = fit_suffix_tree(counts, max_states)
-    common = words.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
+    tree = fit_suffix_tree(counts)
+    grams = most_frequent(counts.where("not is_word").select("key", "n"), common_grams).select("key").checkpoint()
+    known = tree.probabilities(grams).select("key", F.log10("p").cast("float").alias("score")).toArrow()
+    held = GramScores(known["key"].to_numpy(), known["score"].to_numpy())
+    common = most_frequent(words, common_words).toArrow()
     below = math.log10(n_all + n_distinct + 1)
     values = np.log10(common["n"].to_numpy() + 1.0) - below
-    shared = spark.sparkContext.broadcast((tree, dict(zip(common["key"].to_pylist(), values.tolist()))))
+    shared = spark.sparkContext.broadcast((held, dict(zip(common["key"].to_pylist(), values.tolist()))))
 
     def scorer():
-        model, frequent = shared.value
+        scores, frequent = shared.value
         cache: dict[bytes, float | int] = {}
 
         def one(text: bytes) -> tuple:
@@ -226,16 +266,22 @@ def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
             found = list(map(cache.__getitem__, tokens))
             rare = [v for v in found if type(v) is int]
             known = math.fsum(v for v in found if type(v) is float)
-            return len(tokens), len(tokens) - len(rare), known, rare, model.score(b" ".join(parts) + END)
+            score, other = scores.look_up(byte_grams(np.frombuffer(_PAD + b" ".join(parts) + END, np.uint8)))
+            return len(tokens), len(tokens) - len(rare), known, rare, score, other
 
         return one
 
-    scored = text_function(scorer, "n_tokens bigint, n_common bigint, common_score double, rare array<bigint>, score double")
+    scored = text_function(scorer, "n_tokens bigint, n_common bigint, common_score double, rare array<bigint>, "
+                           "gram_score double, grams array<bigint>")
     rows = (docs.select(F.col(id_col).alias("doc_id"), scored(text_col).alias("s")).select("doc_id", "s.*")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rare = (rows.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) - below).alias("rare_score")))
-    return rows.drop("rare").join(rare, "row", "left").select(
+    grams = rows.select("row", F.explode("grams").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times")).checkpoint()
+    p = broadcast_if_small(tree.probabilities(grams.select("key").distinct().checkpoint()).checkpoint())
+    other = grams.join(p, "key").groupBy("row").agg(F.sum(F.col("times") * F.log10("p")).alias("other_score"))
+    return rows.drop("rare", "grams").join(rare, "row", "left").join(other, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(int(n_all)).cast("bigint").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("gram_score") + F.coalesce("other_score", F.lit(0.0))).alias("score"))

@@ -307,6 +307,55 @@ def test_language_scores(docs):
         assert r.base_score == pytest.approx(want[r.doc_id][2]) and r.score < 0
 
 
+def suffix_tree_scores(training, texts, min_gain=12.0, depth=5):
+    """(scores, number of kept contexts) of a suffix tree built one byte at a time."""
+    import math
+    from collections import Counter, defaultdict
+
+    def prepared(text):
+        return b"\n" * depth + b" ".join((text or "").encode().lower().split()) + b"\n"
+
+    following = defaultdict(Counter)
+    for t in map(prepared, training):
+        for i in range(depth, len(t)):
+            for k in range(depth + 1):
+                following[t[i - k:i]][t[i]] += 1
+    kept = {b""}
+    for c, f in following.items():
+        if c:
+            short, total = following[c[1:]], sum(f.values())
+            if sum(n * math.log(n / total / (short[x] / short.total())) for x, n in f.items()) >= min_gain:
+                kept |= {c[k:] for k in range(len(c))}
+
+    def p(context, x):
+        shorter = p(context[1:], x) if context else 1 / 256
+        if context not in kept or not following[context]:
+            return shorter
+        f = following[context]
+        return (f[x] + (len(f) + 1) * shorter) / (f.total() + len(f) + 1)
+
+    return [math.fsum(math.log10(p(t[i - depth:i], t[i])) for i in range(depth, len(t))) for t in map(prepared, texts)], len(kept)
+
+
+@pytest.mark.parametrize("common_grams", [1_000_000, 500, 0])
+def test_suffix_tree_equals_a_plain_one(docs, common_grams):
+    training = [r.text for r in docs.where("doc_id < 50").collect()]
+    rows = docs.where("doc_id is not null and length(coalesce(text, '')) < 5000").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    want, _ = suffix_tree_scores(training, [r.text for r in rows])
+    got = {r.doc_id: r.score for r in suffix_tree.score_language(docs, docs.where("doc_id < 50"), common_grams=common_grams).collect()}
+    assert [got[r.doc_id] for r in rows] == pytest.approx(want, rel=1e-5)
+
+
+def test_every_context_that_diverges_is_kept(docs):
+    sizes = []
+    for end in (20, 50):
+        part = docs.where(f"doc_id < {end}")
+        counts = suffix_tree.corpus_counts(part.select(F.col("text").cast("binary").alias("text"))).checkpoint()
+        sizes.append(suffix_tree.fit_suffix_tree(counts).contexts.count())
+        assert sizes[-1] == suffix_tree_scores([r.text for r in part.collect()], [])[1]
+    assert sizes[0] < sizes[1]
+
+
 def test_empty_tables(spark, docs, labelled):
     none = docs.limit(0)
     trees = quality_rules.train_quality_trees(none, labelled[1])
