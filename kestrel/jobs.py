@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import billing, call_graph, campaigns, embeddings, events, orders, subscribers
-from kestrel.plans import erasure, models, network, quality, roaming, tickets, usage_ingest, value_forecast
+from kestrel.plans import bill_lines, erasure, models, network, offers, quality, research, roaming, tickets, usage_ingest, value_forecast
 from kestrel.plans import usage_reports as ur
-from kestrel.session import work_dir
+from kestrel.session import checkpoint_root, work_dir
 from kestrel.sources.tables import SERVICE_TABLES, Tables
 
 
@@ -407,3 +407,36 @@ def subscriber_value_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Billed and forecast revenue of every subscriber for the second half of 2025."""
     t = Tables(spark, base)
     return value_forecast.run_value_forecast(t.subscribers, t.invoices, work_dir(spark, "value-forecast"))
+
+
+# Billing of usage, offers, commuting and research
+
+def bill_usage_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every usage charge with the bill that it belongs on."""
+    t = Tables(spark, base)
+    return bill_lines.write_bill_lines(_clean(t), t.invoices, work_dir(spark, "bill-lines"))
+
+
+def campaign_bill_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Effect of every campaign variant on the monthly bill against control."""
+    t = Tables(spark, base)
+    return campaigns.campaign_bill_effect(t.campaign_contacts, t.invoices)
+
+
+def commuter_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Subscribers who live in one region and work in another or the same."""
+    t = Tables(spark, base)
+    return network.run_commuter_flows(_clean(t), t.cells, work_dir(spark, "home-and-work"))
+
+
+def tariff_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Cheapest tariff that covers each active subscriber's busiest month."""
+    t = Tables(spark, base)
+    return offers.tariff_recommendations(t.subscribers, t.tariffs, _clean(t))
+
+
+def research_data_release(spark: SparkSession, base: str) -> DataFrame:
+    """Subscriber data in which at least ten people share every published combination."""
+    t = Tables(spark, base)
+    checkpoint_root(spark)
+    return research.publish_research_data(t.subscribers, _clean(t), work_dir(spark, "research"))

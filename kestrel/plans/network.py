@@ -1,8 +1,8 @@
-"""Jobs on where the network's cells stand: load of neighbours and impossible journeys."""
+"""Jobs on where the network's cells stand: load of neighbours, impossible journeys, commuting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import hour_start, safe_ratio, seconds_between
@@ -83,3 +83,49 @@ WITH placed AS (
 )
 SELECT * FROM measured WHERE km > 1000 * gap_s / 3600
 """
+
+
+def home_and_work_cells(usage: DataFrame, cells: DataFrame) -> DataFrame:
+    """(subscriber_id, home_cell, work_cell): the cells with most of a subscriber's records at night and
+    in working hours. The smaller id wins a tie. Subscribers without one of the two are left out.
+    """
+    hour = F.hour("event_ts")
+    night, work = (hour >= 20) | (hour < 7), (hour >= 9) & (hour < 17) & (F.weekday("event_ts") < 5)
+    seen = usage.where(night | work).groupBy("subscriber_id", "cell_id").agg(
+        F.count_if(night).alias("night"), F.count_if(work).alias("work")).join(cells.select("cell_id"), "cell_id", "left_semi")
+    most = [F.max(F.when(F.col(c) > 0, F.struct(F.col(c).alias("times"), (-F.col("cell_id")).alias("cell")))).alias(c) for c in ("night", "work")]
+    return seen.groupBy("subscriber_id").agg(*most).where("night is not null and work is not null").select(
+        "subscriber_id", (-F.col("night.cell")).alias("home_cell"), (-F.col("work.cell")).alias("work_cell"))
+
+
+def commuter_flows(places: DataFrame, cells: DataFrame) -> DataFrame:
+    """Subscribers per home and work region, from :func:`home_and_work_cells`, with their share of the home region."""
+    home, work = (cells.select(F.col("cell_id").alias(f"{c}_cell"), F.col("region").alias(f"{c}_region"),
+                               F.col("lat").alias(f"{c}_lat"), F.col("lon").alias(f"{c}_lon")) for c in ("home", "work"))
+    flows = places.join(home, "home_cell").join(work, "work_cell").groupBy("home_region", "work_region").agg(
+        F.count(F.lit(1)).alias("n_subscribers"), F.avg(km_between("home_lat", "home_lon", "work_lat", "work_lon")).alias("mean_km"))
+    living = F.sum("n_subscribers").over(Window.partitionBy("home_region"))
+    return flows.select("home_region", "work_region", "n_subscribers", (F.col("n_subscribers") / living).alias("share"), "mean_km")
+
+
+def run_commuter_flows(usage: DataFrame, cells: DataFrame, path: str) -> DataFrame:
+    """Write every subscriber's home and work cell to ``path``, which must be new, and return the flows."""
+    home_and_work_cells(usage, cells).write.parquet(path)
+    return commuter_flows(usage.sparkSession.read.parquet(path), cells)
+
+
+COMMUTER_FLOWS_SQL = f"""
+WITH seen AS (
+  SELECT subscriber_id, cell_id, count(*) FILTER (hour(event_ts) >= 20 OR hour(event_ts) < 7) AS night,
+         count(*) FILTER (hour(event_ts) BETWEEN 9 AND 16 AND isodow(event_ts) <= 5) AS work
+  FROM ({CLEAN_USAGE_SQL}) WHERE cell_id IN (SELECT cell_id FROM cells) GROUP BY ALL
+), home AS (
+  SELECT * FROM seen WHERE night > 0 QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY night DESC, cell_id) = 1
+), office AS (
+  SELECT * FROM seen WHERE work > 0 QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY work DESC, cell_id) = 1
+)
+SELECT a.region AS home_region, b.region AS work_region, count(*) AS n_subscribers,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.region) AS share, avg({_KM}) AS mean_km
+FROM home JOIN office USING (subscriber_id) JOIN cells a ON a.cell_id = home.cell_id JOIN cells b ON b.cell_id = office.cell_id
+GROUP BY a.region, b.region
+"""
