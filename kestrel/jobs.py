@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.plans import billing, call_graph, campaigns, embeddings, events, orders, subscribers
-from kestrel.plans import bill_lines, erasure, models, network, offers, quality, research, roaming, tickets, usage_ingest, value_forecast
+from kestrel.plans import bill_lines, erasure, late_payments, models, network, offers, quality, research, roaming
+from kestrel.plans import tickets, usage_ingest, value_forecast
 from kestrel.plans import usage_reports as ur
 from kestrel.session import checkpoint_root, work_dir
 from kestrel.sources.tables import SERVICE_TABLES, Tables
@@ -440,3 +441,8 @@ def research_data_release(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     checkpoint_root(spark)
     return research.publish_research_data(t.subscribers, _clean(t), work_dir(spark, "research"))
+
+
+def late_payment_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Risk that a bill is paid late or never, forecast when it is issued."""
+    return late_payments.run_late_payment_risk(Tables(spark, base).invoices, work_dir(spark, "late-payments"))
