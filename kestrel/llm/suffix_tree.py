@@ -112,7 +112,10 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
 
 
 class GramScores:
-    """Scores of frequent grams in a hash table of arrays, for lookups of a whole text at once."""
+    """Scores of frequent grams in a hash table of arrays, for lookups of a whole text at once.
+
+    With the most frequent gram first in ``keys``, nearly all lookups end at the first slot.
+    """
 
     def __init__(self, keys: np.ndarray, scores: np.ndarray):
         self.bits = max(4, int(2 * len(keys)).bit_length())
@@ -241,8 +244,9 @@ def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     words = counts.where("is_word").select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = fit_suffix_tree(counts)
-    grams = most_frequent(counts.where("not is_word").select("key", "n"), common_grams).select("key").checkpoint()
-    known = tree.probabilities(grams).select("key", F.log10("p").cast("float").alias("score")).toArrow()
+    grams = most_frequent(counts.where("not is_word").select("key", "n"), common_grams).checkpoint()
+    known = tree.probabilities(grams).join(grams, "key").select("key", "n", F.log10("p").cast("float").alias("score")).toArrow()
+    known = known.sort_by([("n", "descending")])
     held = GramScores(known["key"].to_numpy(), known["score"].to_numpy())
     common = most_frequent(words, common_words).toArrow()
     below = math.log10(n_all + n_distinct + 1)
