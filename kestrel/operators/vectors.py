@@ -1,9 +1,9 @@
 """Cosine nearest neighbours as blocked matrix products.
 
-Vectors are split into blocks; each (query block, data block) pair is one Pandas task that
-multiplies two normalized blocks with NumPy and keeps only its best ``k`` candidates per query.
-No pair table is ever materialized: a task holds at most ``block_size`` x ``block_size``
-similarities, and the per-query candidates are merged with a ``row_number`` limited to ``k``.
+Vectors are packed into blocks, one row each, and written once to the checkpoint folder. Every pair
+of a query block and a data block is multiplied with NumPy in a cross join that reads the blocks
+from there, so no vector is copied through a shuffle. A task goes over one large share of the data
+blocks and keeps only the best ``k`` neighbours of each query; the winners of the shares are merged.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from kestrel.session import checkpoint_root
+
 NEIGHBOR_SCHEMA = StructType(
     [
         StructField("vec_id", LongType()),
@@ -28,6 +31,9 @@ NEIGHBOR_SCHEMA = StructType(
 # in different blocks tie exactly and the smaller id wins.
 TIE_DECIMALS = 12
 
+# Bytes of packed vectors that one task of a search goes over; it holds them in memory.
+SHARE_BYTES = 128 << 20
+
 
 def _unit_rows(batches):
     for pdf in batches:
@@ -55,33 +61,106 @@ def unit_vectors(embeddings: DataFrame, id_col: str = "vec_id", vec_col: str = "
     return src.mapInPandas(_unit_rows, "vec_id BIGINT, v ARRAY<DOUBLE>")
 
 
-def block_top_k(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Best ``k`` data vectors per query vector (excluding itself) within one block pair.
-
-    ``queries`` has columns (vec_id, v); ``data`` has (d_id, dv).
-    """
-    if queries.empty or data.empty:
-        return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
-    q = np.stack(queries["v"].to_numpy())
-    d = np.stack(data["dv"].to_numpy())
-    qid = queries["vec_id"].to_numpy(dtype=np.int64)
-    did = data["d_id"].to_numpy(dtype=np.int64)
-    sims = q @ d.T
-    sims[qid[:, None] == did[None, :]] = -np.inf
-    kk = min(k, d.shape[0])
-    # Order by (rounded similarity desc, id asc): sort each row by id first, then stable-sort
-    # by rounded similarity.
-    order_id = np.argsort(did, kind="stable")
-    s_sorted = sims[:, order_id]
-    key = -np.round(s_sorted, TIE_DECIMALS)
-    pos = np.argsort(key, axis=1, kind="stable")[:, :kk]
-    rows = np.repeat(np.arange(len(qid)), kk)
-    cols = pos.reshape(-1)
-    sim = s_sorted[rows, cols]
-    out = pd.DataFrame(
-        {"vec_id": qid[rows], "neighbor_id": did[order_id][cols], "similarity": sim}
-    )
-    return out[np.isfinite(out["similarity"].to_numpy())]
+class BestNeighbors:
+    """The best ``k`` neighbours so far of every vector of a query block."""
+
+    CHUNK = 512  # query vectors compared at a time
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.similarity = np.full((len(ids), k), -np.inf)
+        self.neighbor = np.full((len(ids), k), np.iinfo(np.int64).max)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> None:
+        """Compare the query vectors at ``rows`` with a data block; vectors with infinite numbers match nothing."""
+        finite = np.isfinite(vectors).all(axis=1)
+        if not finite.all():
+            ids, vectors = ids[finite], vectors[finite]
+        for start in range(0, len(rows), self.CHUNK):
+            self._add(ids, vectors, rows[start:start + self.CHUNK])
+
+    def _add(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> None:
+        k = self.k
+        sims = self.vectors[rows] @ vectors.T
+        sims[self.ids[rows][:, None] == ids[None, :]] = -np.inf
+        last, last_id = np.round(self.similarity[rows, -1], TIE_DECIMALS), self.neighbor[rows, -1]
+        least = last
+        if len(ids) > k and np.isneginf(last).any():
+            least = np.maximum(last, np.partition(sims, len(ids) - k, axis=1)[:, len(ids) - k])
+        r, c = np.nonzero(sims >= (least - 2 * 10.0 ** -TIE_DECIMALS)[:, None])
+        found, found_id = sims[r, c], ids[c]
+        key = np.round(found, TIE_DECIMALS)
+        better = np.isfinite(found) & ((key > last[r]) | ((key == last[r]) & (found_id < last_id[r])))
+        if not better.any():
+            return
+        # Merge with the old ones: by query, similarity descending, id; the first k of each query stay.
+        r = np.concatenate([np.repeat(np.arange(len(rows)), k), r[better]])
+        found = np.concatenate([self.similarity[rows].ravel(), found[better]])
+        found_id = np.concatenate([self.neighbor[rows].ravel(), found_id[better]])
+        order = np.lexsort((found_id, -np.round(found, TIE_DECIMALS), r))
+        first = np.searchsorted(r[order], np.arange(len(rows)))
+        keep = order[first[:, None] + np.arange(k)]
+        self.similarity[rows], self.neighbor[rows] = found[keep], found_id[keep]
+
+    def result(self) -> pa.RecordBatch:
+        full = np.isfinite(self.similarity)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(self.ids, full.sum(axis=1))), pa.array(self.neighbor[full]), pa.array(self.similarity[full])],
+            names=NEIGHBOR_SCHEMA.names)
+
+
+def _pack(block_size: int):
+    """Rows (cell, vec_id, v, probes) to blocks of one cell: the numbers of each column as bytes."""
+
+    def pack(batches):
+        for pdf in batches:
+            for cell, rows in pdf.groupby("cell", sort=False):
+                for start in range(0, len(rows), block_size):
+                    part = rows.iloc[start:start + block_size]
+                    yield pd.DataFrame({
+                        "cell": [cell],
+                        "n": [len(part)],
+                        "ids": [part["vec_id"].to_numpy(dtype=np.int64).tobytes()],
+                        "vectors": [np.stack(part["v"].to_numpy()).astype(np.float64).tobytes()],
+                        "probes": [np.stack(part["probes"].to_numpy()).astype(np.int32).tobytes()],
+                    })
+
+    return pack
+
+
+def _search(placed: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Top ``k`` neighbours of every row of (cell, vec_id, v, probes) among the rows of the cells it probes."""
+    checkpoint_root(placed.sparkSession)
+    n_blocks = max(1, math.ceil(placed.count() / block_size))
+    blocks = placed.repartitionByRange(n_blocks, "cell", "vec_id").mapInPandas(
+        _pack(block_size), "cell INT, n INT, ids BINARY, vectors BINARY, probes BINARY"
+    ).withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    size = blocks.agg(F.sum(F.length("vectors"))).first()[0] or 0
+    data = blocks.select("cell", F.col("n").alias("d_n"), F.col("ids").alias("d_ids"), F.col("vectors").alias("d_vectors"))
+    data = data.coalesce(max(1, math.ceil(size / SHARE_BYTES)))
+
+    def search(batches):
+        current, best, probes = None, None, None
+        for batch in batches:
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            for i in range(batch.num_rows):
+                block = columns["block"][i].as_py()
+                if block != current:
+                    if best is not None:
+                        yield best.result()
+                    n, ids, vectors, wanted = (columns[c][i].as_py() for c in ("n", "ids", "vectors", "probes"))
+                    best = BestNeighbors(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(n, -1), k)
+                    current, probes = block, np.frombuffer(wanted, np.int32).reshape(n, -1)
+                rows = np.flatnonzero((probes == columns["cell"][i].as_py()).any(axis=1))
+                if len(rows):
+                    vectors = np.frombuffer(columns["d_vectors"][i].as_py()).reshape(columns["d_n"][i].as_py(), -1)
+                    best.add(np.frombuffer(columns["d_ids"][i].as_py(), np.int64), vectors, rows)
+        if best is not None:
+            yield best.result()
+
+    queries = blocks.select("block", "n", "ids", "vectors", "probes")
+    pairs = queries.crossJoin(data.hint("shuffle_replicate_nl"))
+    return _merge_top_k(pairs.mapInArrow(search, NEIGHBOR_SCHEMA), k)
 
 
 def _merge_top_k(cands: DataFrame, k: int) -> DataFrame:
@@ -93,36 +172,20 @@ def _merge_top_k(cands: DataFrame, k: int) -> DataFrame:
     )
 
 
-def exact_neighbors(units: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
+def exact_neighbors(units: DataFrame, k: int = 5, block_size: int = 4096) -> DataFrame:
     """Exact top-``k`` cosine neighbours of every unit vector (ties by smaller id)."""
-    n = units.count()
-    nb = max(1, math.ceil(n / block_size))
-    blocked = units.withColumn("_b", F.pmod(F.xxhash64("vec_id"), F.lit(nb)).cast("int"))
-    all_b = F.sequence(F.lit(0), F.lit(nb - 1))
-    q = blocked.select(F.col("_b").alias("qb"), F.explode(all_b).alias("db"), "vec_id", "v")
-    # The data side gets its own column names: a cogroup of two projections of one DataFrame
-    # must not share attribute names, or one side's columns can be pruned away.
-    d = blocked.select(
-        F.explode(all_b).alias("qb"), F.col("_b").alias("db"),
-        F.col("vec_id").alias("d_id"), F.col("v").alias("dv"),
-    )
-
-    def pair(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        return block_top_k(qpdf, dpdf, k)
-
-    cands = q.groupBy("qb", "db").cogroup(d.groupBy("qb", "db")).applyInPandas(pair, NEIGHBOR_SCHEMA)
-    return _merge_top_k(cands, k)
+    return _search(units.select(F.lit(0).alias("cell"), "vec_id", "v", F.array(F.lit(0)).alias("probes")), k, block_size)
 
 
 def ivf_neighbors(
-    units: DataFrame, k: int = 5, n_cells: int = 16, n_probe: int = 12, block_size: int = 2048, seed: int = 1
+    units: DataFrame, k: int = 5, n_cells: int = 16, n_probe: int = 12, block_size: int = 4096, seed: int = 1
 ) -> DataFrame:
     """Approximate top-``k`` neighbours with an inverted-file index.
 
     A k-means coarse quantizer (Spark ML) splits the vectors into ``n_cells`` cells; every
     vector is searched only against the ``n_probe`` cells whose centroids are most similar to it.
-    Similarities of returned neighbours are exact. Cells larger than ``block_size`` are split
-    into sub-blocks so no task holds an oversized cell.
+    Similarities of returned neighbours are exact. Cells are split into blocks of at most
+    ``block_size`` vectors, so no task holds a whole cell or all vectors that probe it.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -153,20 +216,4 @@ def ivf_neighbors(
     cells = units.select("vec_id", "v").mapInPandas(
         assign, "vec_id BIGINT, cell INT, probes ARRAY<INT>"
     )
-    placed = units.join(cells, "vec_id")
-    max_cell = placed.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
-    n_sub = max(1, math.ceil(max_cell / block_size))
-    subs = F.sequence(F.lit(0), F.lit(n_sub - 1))
-    d = placed.select(
-        "cell", F.pmod(F.xxhash64("vec_id"), F.lit(n_sub)).cast("int").alias("sub"),
-        F.col("vec_id").alias("d_id"), F.col("v").alias("dv"),
-    )
-    q = placed.select(F.explode("probes").alias("cell"), "vec_id", "v").select(
-        "cell", F.explode(subs).alias("sub"), "vec_id", "v"
-    )
-
-    def pair(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        return block_top_k(qpdf, dpdf, k)
-
-    cands = q.groupBy("cell", "sub").cogroup(d.groupBy("cell", "sub")).applyInPandas(pair, NEIGHBOR_SCHEMA)
-    return _merge_top_k(cands, k)
+    return _search(units.join(cells, "vec_id"), k, block_size)
