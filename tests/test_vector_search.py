@@ -1,8 +1,10 @@
 """Vector search over many small blocks against brute force; all vectors are made up."""
 
 import numpy as np
+import pytest
 
-from kestrel.operators.vectors import ivf_neighbors, unit_vectors
+from kestrel.operators import vectors
+from kestrel.operators.vectors import exact_neighbors, ivf_neighbors, unit_vectors
 
 
 def embeddings(spark):
@@ -21,6 +23,16 @@ def truth(x, k=5):
             for rank, j in enumerate(np.lexsort((np.arange(len(x)), -np.round(sims[i], 12)))[:k], 1)}
 
 
+@pytest.mark.parametrize("share", [1, 1 << 20])
+def test_blocks_and_shares_do_not_change_the_neighbours(spark, monkeypatch, share):
+    monkeypatch.setattr(vectors, "SHARE_BYTES", share)
+    x, table = embeddings(spark)
+    found = {(r.vec_id, r.rnk): (r.neighbor_id, r.similarity) for r in exact_neighbors(unit_vectors(table), 5, block_size=150).collect()}
+    expected = truth(x)
+    assert {key: n for key, (n, _) in found.items()} == {key: n for key, (n, _) in expected.items()}
+    assert all(abs(s - expected[key][1]) < 1e-12 for key, (_, s) in found.items())
+
+
 def test_index_that_probes_every_cell_is_exact(spark):
     x, table = embeddings(spark)
     table = table.where("vec_id < 400")
@@ -33,3 +45,9 @@ def test_index_compares_in_blocks(spark):
     _, table = embeddings(spark)
     plan = ivf_neighbors(unit_vectors(table.where("vec_id < 400")), 5, n_cells=4, n_probe=3, block_size=150)
     assert "CoGroup" not in plan._jdf.queryExecution().toString()
+
+
+def test_exact_search_does_not_copy_vectors(spark):
+    """Vectors are not exploded into one copy per block."""
+    _, table = embeddings(spark)
+    assert "Generate" not in exact_neighbors(unit_vectors(table), 5, block_size=150)._jdf.queryExecution().toString()
