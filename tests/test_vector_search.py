@@ -5,6 +5,7 @@ import pytest
 
 from kestrel.operators import vectors
 from kestrel.operators.vectors import exact_neighbors, ivf_neighbors, unit_vectors
+from kestrel.plans.embeddings import embedding_knn_accuracy
 
 
 def embeddings(spark):
@@ -51,3 +52,15 @@ def test_exact_search_does_not_copy_vectors(spark):
     """Vectors are not exploded into one copy per block."""
     _, table = embeddings(spark)
     assert "Generate" not in exact_neighbors(unit_vectors(table), 5, block_size=150)._jdf.queryExecution().toString()
+
+
+def test_knn_accuracy(spark):
+    x, _ = embeddings(spark)
+    labels = np.arange(len(x)) // 60 % 3
+    table = spark.createDataFrame([(i, [float(a) for a in v], int(labels[i])) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    near, correct = truth(x), [0, 0, 0]
+    for i in range(len(x)):
+        votes = [int(labels[near[i, rank][0]]) for rank in range(1, 6)]
+        correct[labels[i]] += max(votes, key=lambda v: (votes.count(v), -votes.index(v))) == labels[i]
+    found = {r.label: (r.n_vectors, r.n_correct) for r in embedding_knn_accuracy(table).collect()}
+    assert found == {c: (int((labels == c).sum()), correct[c]) for c in range(3)}
