@@ -147,3 +147,14 @@ def test_masking_keeps_control_characters(spark):
     df = spark.createDataFrame([(1, "a\u0001 keep this +49 151 2345 6789 end a@b.de\u0002"), (2, None)], "ticket_id long, body string")
     out = {r.ticket_id: r.body_masked for r in ticket_pii_mask(df).collect()}
     assert out == {1: "a\u0001 keep this <PHONE> end <EMAIL>\u0002", 2: None}
+
+
+def test_ticket_sets_that_only_share_a_band_are_not_candidates(spark):
+    """Half-similar texts often share a band; only similar pairs may leave the comparison."""
+    from kestrel.plans.tickets import similar_sets
+
+    common = [f"common {i}" for i in range(12)]
+    rows = [(f"s{i:03d}", sorted([*common, *(f"own {i} {j}" for j in range(6))])) for i in range(80)]
+    rows.append(("t", [s for s in rows[0][1] if s != "common 3"]))
+    sets = spark.createDataFrame(rows, "set_id string, shingles array<string>")
+    assert [tuple(r) for r in similar_sets(sets, 0.8, 20, 5, 11).collect()] == [("s000", "t")]
