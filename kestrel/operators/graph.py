@@ -7,6 +7,7 @@ checkpoint instead of from the first iteration.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +68,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return labels.join(size, "component_id").select("node", "component_id", "component_size")
 
 
+def transitions(edges: DataFrame) -> DataFrame:
+    """(u, v, p) of an edge table (u, v, w): the share ``p`` of u's outgoing weight that goes to v.
+
+    The table is persisted on disk, partitioned and sorted by ``u``. Unlike a checkpoint it keeps
+    both, so joins on ``u`` leave it in place, however often they are repeated.
+    """
+    out_w = edges.groupBy("u").agg(F.sum("w").alias("w_out"))
+    p = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return p.repartition(parts, "u").sortWithinPartitions("u").persist(StorageLevel.DISK_ONLY)
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
              check_every: int = 4) -> DataFrame:
@@ -75,23 +88,28 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     rank(v) = (1-d)/N + d * (sum_u rank(u) * w(u,v)/W(u) + sum_{u dangling} rank(u)/N).
     Power iteration until the L1 change of a round is below ``tol``. Each round is one
     checkpointed rank table; the dangling mass enters the round's plan as a scalar subquery,
-    and the change is measured every ``check_every`` rounds.
+    and the change is measured every ``check_every`` rounds. A round shuffles ranks and their
+    contributions, never the edges.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
-    out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
-    # Transition probabilities, partitioned by source so each round joins ranks locally.
-    p = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p"))
-    p = p.repartition("u").checkpoint()
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w")).checkpoint()
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.join(
-        out_w.select(F.col("u").alias("node"), F.lit(False).alias("dangling")), "node", "left"
+        e.select(F.col("u").alias("node"), F.lit(False).alias("dangling")).distinct(), "node", "left"
     ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    p = transitions(e)
+    try:
+        return _power_iteration(p, nodes, n, damping, tol, max_iter, check_every)
+    finally:
+        p.unpersist()
+
+
+def _power_iteration(p: DataFrame, nodes: DataFrame, n: int, damping: float, tol: float, max_iter: int,
+                     check_every: int) -> DataFrame:
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for i in range(max_iter):
         dmass = ranks.filter(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from kestrel import jobs
+from kestrel.operators.graph import transitions
 from kestrel.plans import models, usage_ingest
 from kestrel.sources.tables import Tables
 from tests.oracle import duck
@@ -90,6 +91,16 @@ def test_components_and_pagerank(spark, sf001):
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes) < 1e-6
 
 
+def test_joins_leave_the_transitions_in_place(spark):
+    p = transitions(spark.range(1000).selectExpr("id AS u", "(id * 7 + 1) % 1000 AS v", "2.0D AS w"))
+    assert p.where("p <> 1").count() == 0 and p.count() == 1000
+    ranks = spark.range(1000).selectExpr("id AS u", "0.001D AS rank").hint("merge")
+    plan = p.join(ranks, "u")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    p.unpersist()
+
+
 def _shingles(body):
     w = unicodedata.normalize("NFC", body or "").lower().split()
     if not w:
