@@ -72,8 +72,9 @@ class PreTokenEncoder:
         self.split = pattern.findall if pattern else None
         if pattern:
             self.merges = Tokenizer.from_str(json.dumps({
-                **parsed, "normalizer": None, "added_tokens": [],
+                **parsed, "normalizer": None, "added_tokens": [], "model": {**parsed["model"], "vocab": {}, "merges": []},
                 "pre_tokenizer": parsed["pre_tokenizer"]["pretokenizers"][1]}))
+            self.merges.model = self.whole.model  # one vocabulary in memory for both
         for tokenizer in (self.whole, self.merges):
             tokenizer.no_truncation()
             tokenizer.no_padding()

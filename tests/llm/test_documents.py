@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import line_dedup, near_duplicates, packing, piece_sampling, quality_classifier, quality_rules
-from kestrel.llm import suffix_tree, token_counts, toxicity
+from kestrel.llm import pre_tokens, suffix_tree, token_counts, toxicity
 
 rng = random.Random(7)
 VOCABULARY = ["".join(rng.choice("abcdefghilmnorstu") for _ in range(rng.randint(2, 8))) for _ in range(400)]
@@ -209,6 +209,25 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_encoder_keeps_one_vocabulary(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition, parsed = pre_tokens.read_definition(tokenizer()), []
+
+    class Recorder:
+        @staticmethod
+        def from_str(text):
+            parsed.append(len(text))
+            return Tokenizer.from_str(text)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Recorder)
+    encoder = pre_tokens.PreTokenEncoder(definition, list, lambda parts: sum(parts, []))
+    assert sum(parsed) < 1.1 * len(definition)
+    whole = Tokenizer.from_str(definition)
+    for text in filter(None, ODD):
+        assert sum(encoder.values(text.encode()), []) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_and_packing_match_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
