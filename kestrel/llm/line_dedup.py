@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,37 +26,70 @@ from pyspark.sql import functions as F
 from kestrel.operators.graph import reshuffled
 from kestrel.session import checkpoint_root
 
-_BASE = 0x9E3779B97F4A7C15
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, kept for the words to come."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: bytes) -> np.ndarray:
-        if len(self) > 300_000:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, text.split()), np.uint64)
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
+_INVERSE = pow(_BASE, -1, 2**64)
+_SPACE = re.compile(rb"\s")
+_IS_WORD = np.array([not bytes([i]).isspace() for i in range(256)])
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """base^0, base^1, ... modulo 2^64; 2^bits of them."""
+    out = np.ones(1, np.uint64)
+    for _ in range(bits):
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 2**64))])
+    return out
+
+
+def _range_hashes(values: np.ndarray, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """The hash of the values from each ``first`` to before its ``end``: the last value plus _BASE times
+    the hash of those before it. As a difference of two running sums it takes equal time for any length."""
+    bits = max(18, len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_INVERSE, bits)[:len(values)], out=sums[1:])
+    return (sums[end] - sums[first]) * _powers(_BASE, bits)[:len(values) + 1][end] * np.uint64(_INVERSE)
+
+
+def _edges(inside: np.ndarray) -> np.ndarray:
+    padded = np.zeros(len(inside) + 2, bool)
+    padded[1:-1] = inside
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
+def _found_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, but quicker for arrays as short as a text."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    others = np.sort(others)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """64-bit hashes of the words of each text, in order; white space is that of ``bytes.split``."""
+    text, at = b" ".join(texts), 0
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    while at < len(text):
+        space = _SPACE.search(text, at + 200_000)  # goes in slices, to bound the arrays
+        stop = space.end() if space else len(text)
+        data = np.frombuffer(text, np.uint8, stop - at, at)
+        first, end = _edges(_IS_WORD[data]).T
+        found = _range_hashes(data + np.uint64(1), first, end)
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        found ^= found >> np.uint64(32)
+        for i in np.flatnonzero(end - first > 32).tolist():  # sums of powers are weak for long words
+            found[i] = xxhash.xxh3_64_intdigest(text[at + first[i]:at + end[i]])
+        hashes.append(found)
+        starts.append(at + first)
+        at = stop
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return np.split(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends[:-1]))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` words, put together from runs of 1, 2, 4, ... words."""
+    """The hash of every run of ``size`` words."""
     if len(words) < size:
         return np.zeros(0, np.uint64)
-    out, done = np.zeros(len(words) + 1, np.uint64), 0
-    block, width, factor = words, 1, _BASE
-    while True:
-        if size & width:
-            n = len(words) - done - width + 1
-            out = out[:n] * np.uint64(factor) + block[done:done + n]
-            done += width
-        if done == size:
-            return out
-        block = block[:-width] * np.uint64(factor) + block[width:]
-        width, factor = 2 * width, factor * factor % 2**64
+    return _range_hashes(words, slice(0, len(words) + 1 - size), slice(size, None))
 
 
 def run_marks(words: np.ndarray, size: int) -> np.ndarray:
@@ -91,12 +125,12 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
 
 def stretches(inside: np.ndarray) -> list[tuple[int, int]]:
     """(first, after the last) of every unbroken row of true values."""
-    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).tolist()
+    return _edges(inside).tolist()
 
 
 def shared_words(words: np.ndarray, marks: np.ndarray, size: int) -> np.ndarray:
     """The words of all runs with one of ``marks``; those between two stretches become one hash."""
-    starts = np.flatnonzero(np.isin(run_marks(words, size), marks))
+    starts = np.flatnonzero(_found_in(run_marks(words, size), marks))
     parts, at = [], 0
     for first, end in stretches(covered(starts, size, len(words))):
         if at < first and parts:
@@ -108,6 +142,9 @@ def shared_words(words: np.ndarray, marks: np.ndarray, size: int) -> np.ndarray:
 
 def longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest chain of (i, j), sorted by i, in which j increases too."""
+    places = [j for _, j in pairs]
+    if places == sorted(set(places)):
+        return pairs
     tops: list[int] = []
     piles: list[int] = []
     back: list[int] = []
@@ -149,11 +186,25 @@ def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         anchors = longest_chain([(i, j) for x, i in places[0].items() if i >= 0 and (j := places[1].get(x, -1)) >= 0])
         if anchors:
             for (i, j), (k, m) in zip([(a0 - 1, b0 - 1), *anchors], [*anchors, (a1, b1)]):
-                todo.append((i + 1, k, j + 1, m))
+                if i + 1 < k and j + 1 < m:
+                    todo.append((i + 1, k, j + 1, m))
             matched += anchors
     return sorted(matched)
 
 
+def aligned(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``patience_align`` in both arrays; it gets only what lies between a common start and end."""
+    def common(x: np.ndarray, y: np.ndarray) -> int:
+        n = min(len(x), len(y))
+        other = np.flatnonzero(x[:n] != y[:n])
+        return int(other[0]) if len(other) else n
+
+    head = common(a, b)
+    tail = common(a[head:][::-1], b[head:][::-1])
+    middle = np.array(patience_align(a[head:len(a) - tail].tolist(), b[head:len(b) - tail].tolist()), np.int64).reshape(-1, 2).T + head
+    return tuple(np.concatenate([np.arange(head), m, np.arange(len(x) - tail, len(x))]) for m, x in zip(middle, (a, b)))
+
+
 def repeated_runs(later: np.ndarray, earlier: np.ndarray, min_words: int) -> tuple[list[dict], np.ndarray]:
     """(number of words and hash of each passage of ``later`` that ``earlier`` has too, hashes of the
     runs of ``later`` that ``earlier`` lacks although it has their marks).
@@ -162,16 +213,14 @@ def repeated_runs(later: np.ndarray, earlier: np.ndarray, min_words: int) -> tup
     not in one alignment and are found by their hashes.
     """
     runs = run_hashes(later, min_words)
-    same = np.isin(runs, run_hashes(earlier, min_words))
-    rest = runs[~same & np.isin(run_marks(later, min_words), run_marks(earlier, min_words))]
+    same = _found_in(runs, run_hashes(earlier, min_words))
+    rest = runs[:0] if same.all() else runs[~same & _found_in(run_marks(later, min_words), run_marks(earlier, min_words))]
     gone = covered(np.flatnonzero(same), min_words, len(later))
-    first = last = (-2, -2)
-    for i, j in [*patience_align(later.tolist(), earlier.tolist()), (-9, -9)]:
-        if (i, j) != (last[0] + 1, last[1] + 1):
-            if last[0] + 1 - first[0] >= min_words:
-                gone[first[0]:last[0] + 1] = True
-            first = (i, j)
-        last = (i, j)
+    i, j = aligned(later, earlier)
+    starts = np.flatnonzero((np.diff(i, prepend=-2) != 1) | (np.diff(j, prepend=-2) != 1))
+    for at, n in zip(i[starts].tolist(), np.diff(starts, append=len(i)).tolist()):
+        if n >= min_words:
+            gone[at:at + n] = True
     return [{"n": b - a, "hash": int(run_hashes(later[a:b], b - a).view(np.int64)[0])} for a, b in stretches(gone)], rest
 
 
@@ -184,22 +233,25 @@ def without_runs(text: bytes, words: np.ndarray, runs: list[tuple[int, int]]) ->
     gone = np.zeros(len(words), bool)
     for size in {n for n, _ in runs}:
         hashes = np.array([h for n, h in runs if n == size], np.int64).view(np.uint64)
-        gone |= covered(np.flatnonzero(np.isin(run_hashes(words, size), hashes)), size, len(words))
+        gone |= covered(np.flatnonzero(_found_in(run_hashes(words, size), hashes)), size, len(words))
     lines = text.split(b"\n")
     if gone.all():
         return b"", len(gone), len(lines)
+    before = [0, *np.cumsum(gone).tolist()]
     kept, at = [], 0
     for line in lines:
-        places = [m.span() for m in re.finditer(rb"\S+", line)]
-        own = gone[at:at + len(places)]
-        if not places and 0 < at < len(gone) and gone[at - 1] and gone[at]:
-            continue
-        at += len(places)
-        if places and own.all():
+        n = len(line.split())
+        n_gone = before[at + n] - before[at]
+        if not n and 0 < at < len(gone) and gone[at - 1] and gone[at]:
             continue
-        for a, b in reversed(stretches(own)):
-            to_end = b == len(places)
-            line = line[:places[a - 1][1] if to_end else places[a][0]] + (b"" if to_end else line[places[b][0]:])
+        at += n
+        if n_gone:
+            if n_gone == n:
+                continue
+            places = [m.span() for m in re.finditer(rb"\S+", line)]
+            for a, b in reversed(stretches(gone[at - n:at])):
+                to_end = b == n
+                line = line[:places[a - 1][1] if to_end else places[a][0]] + (b"" if to_end else line[places[b][0]:])
         kept.append(line)
     return b"\n".join(kept), int(gone.sum()), len(lines) - len(kept)
 
@@ -240,19 +292,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     @F.arrow_udf("array<bigint>")
     def marks_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
         for batch in batches:
-            parts = [text_marks([hashes.of(t.as_py()) for t in batch[i:i + 256]], min_words) for i in range(0, len(batch), 256)]
+            parts = [text_marks(word_hashes(batch[i:i + 256].to_pylist()), min_words) for i in range(0, len(batch), 256)]
             n = np.concatenate([[0], *(n for _, n in parts)]).cumsum()
             values = np.concatenate([np.zeros(0, np.uint64), *(m for m, _ in parts)])
             yield pa.ListArray.from_arrays(pa.array(n, pa.int32()), pa.array(values.view(np.int64)))
 
     @F.arrow_udf("array<bigint>")
     def passages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
         for texts, marks in batches:
-            yield pa.array([shared_words(hashes.of(t.as_py()), m.values.to_numpy().view(np.uint64), min_words).view(np.int64)
-                            for t, m in zip(texts, marks)], pa.list_(pa.int64()))
+            found = []
+            for i in range(0, len(texts), 256):
+                words = word_hashes(texts[i:i + 256].to_pylist())
+                found += [shared_words(w, m.values.to_numpy().view(np.uint64), min_words).view(np.int64)
+                          for w, m in zip(words, marks[i:i + 256])]
+            yield pa.array(found, pa.list_(pa.int64()))
 
     @F.arrow_udf("gone array<struct<n:int,hash:bigint>>, rest array<bigint>")
     def compared(later: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -264,11 +318,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     @F.arrow_udf("text binary, words int, lines int")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
         for texts, gone in batches:
-            rows = [(None, 0, 0) if t is None or runs is None else
-                    without_runs(t, hashes.of(t), [(r["n"], r["hash"]) for r in runs])
-                    for t, runs in zip(texts.to_pylist(), gone.to_pylist())]
+            rows = []
+            for i in range(0, len(texts), 256):
+                part = texts[i:i + 256].to_pylist()
+                rows += [(None, 0, 0) if t is None or runs is None else without_runs(t, words, [(r["n"], r["hash"]) for r in runs])
+                         for t, words, runs in zip(part, word_hashes([t or b"" for t in part]), gone[i:i + 256].to_pylist())]
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int32(), pa.int32()))],
                                              names=["text", "words", "lines"])
@@ -285,7 +340,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = (texts.where(may_repeat("later")).join(held, "later")
             .select("later", "earlier", passages("text", "marks").alias("words")).checkpoint())
     pairs = rows.select("later", F.explode("earlier").alias("earlier"), "words").where("later > earlier")
-    theirs = rows.select(F.col("later").alias("earlier"), F.col("words").alias("their_words"))
+    # A first holder is among the first holders of its own marks; nobody is compared with the other rows.
+    theirs = rows.where(F.array_contains("earlier", F.col("later"))).select(
+        F.col("later").alias("earlier"), F.col("words").alias("their_words"))
     pairs = pairs.join(theirs, "earlier").select("later", compared("words", "their_words").alias("c")).select("later", "c.*").checkpoint()
     rest = pairs.select("later", F.explode("rest").alias("hash"))
     first = rest.groupBy("hash").agg(F.min("later").alias("earlier"), F.max("later").alias("last")).where(
@@ -293,8 +350,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rest = rest.join(first, "hash").where("later > earlier").select(
         "later", F.struct(F.lit(min_words).alias("n"), "hash").alias("run"))
     found = (pairs.select("later", F.explode("gone").alias("run")).unionByName(rest)
-             .groupBy("later").agg(F.collect_set("run").alias("_gone")).select(reshuffled("later").alias("_later"), "_gone"))
-    left = docs.drop("n_deleted_words", "n_deleted_lines").withColumn("_held", may_repeat(F.col(id_col).cast("bigint")))
+             .groupBy("later").agg(F.collect_set("run").alias("_gone")).select(reshuffled("later").alias("_later"), "_gone").checkpoint())
+    may_change = id_filter(found, "_later")
+    left = docs.drop("n_deleted_words", "n_deleted_lines").withColumn("_held", may_change(F.col(id_col).cast("bigint")))
     changed = F.col("_gone").isNotNull()
     same = left.where("not _held").withColumns({"n_deleted_words": F.lit(0), "n_deleted_lines": F.lit(0)})
     return (left.where("_held").join(found, F.col(id_col) == F.col("_later"), "left")

@@ -198,6 +198,15 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(df).collect()} == want
 
 
+def test_words_of_many_texts_are_hashed_at_once():
+    # Made up: all kinds of white space, bytes that are no text, long words and a text of several slices.
+    texts = [b"", b"a b\ta\n\n b\r\x0b\x0cab ", b" \n", b"\0a a\0 a \xc2\xa0", b"x" * 40 + b" " + b"x" * 41, b"ab " * 150_000, b"ba"]
+    hashes = line_dedup.word_hashes(texts)
+    assert [len(h) for h in hashes] == [len(t.split()) for t in texts]
+    pairs = {(w, h) for t, found in zip(texts, hashes) for w, h in zip(t.split(), found.tolist())}
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
 def test_patience_alignment():
     pairs = line_dedup.patience_align([1, 2, 3, 4, 9, 5], [0, 2, 3, 7, 5, 1])
     assert pairs == [(1, 1), (2, 2), (5, 4)]
