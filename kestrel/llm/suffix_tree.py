@@ -170,32 +170,34 @@ def _last_bytes(key: str, length: int) -> Column:
     return F.col(key).bitwiseAND(F.lit((1 << 8 * length) - 1))
 
 
+def _context(key: str, length: int) -> Column:
+    return F.shiftright(key, 8).bitwiseAND(F.lit((1 << 8 * length) - 1))
+
+
 @dataclass
 class SuffixTree:
-    """``following`` (length, key, n) counts the next bytes of every context; ``contexts`` (length,
-    context, total, weight) holds the kept ones, with the weight of the shorter context's distribution."""
+    """``contexts`` (length, context, total, weight, followers) holds the kept contexts: how often each
+    occurs, the weight of the shorter context's distribution, and the count of every next byte."""
 
-    following: DataFrame
     contexts: DataFrame
 
+    def __post_init__(self) -> None:
+        self.short = broadcast_if_small(self.contexts.where("length <= 2"))
+
     def probabilities(self, grams: DataFrame) -> DataFrame:
-        """(key, p) for the distinct grams in the column ``key``: the probability of each one's last byte.
+        """``grams`` with ``p``: the probability of the last byte of the gram in the column ``key``.
 
         Goes from short to long contexts; a context that is not kept passes on the shorter one's value.
         """
-        p = None
+        columns = grams.columns
+        out = grams.withColumn("p", F.lit(1 / 256))
         for length in range(DEPTH + 1):
-            now = grams.select(_last_bytes("key", length + 1).alias("key")).distinct().withColumn("context", F.shiftright("key", 8))
-            now = now.join(self.following.where(F.col("length") == length).select("key", "n"), "key", "left")
-            now = now.join(self.contexts.where(F.col("length") == length).drop("length"), "context", "left")
-            if p is None:
-                now = now.withColumn("shorter", F.lit(1 / 256))
-            else:
-                now = now.withColumn("short_key", _last_bytes("key", length)).join(
-                    p.select(F.col("key").alias("short_key"), F.col("p").alias("shorter")), "short_key")
-            own = (F.coalesce("n", F.lit(0)) + F.col("weight") * F.col("shorter")) / (F.col("total") + F.col("weight"))
-            p = now.select("key", F.coalesce(own, "shorter").alias("p"))
-        return p
+            level = (self.short if length <= 2 else self.contexts).where(F.col("length") == length).drop("length")
+            out = out.withColumn("context", _context("key", length)).join(level, "context", "left")
+            n = F.coalesce(F.col("followers")[_last_bytes("key", 1)], F.lit(0))
+            own = (n + F.col("weight") * F.col("p")) / (F.col("total") + F.col("weight"))
+            out = out.select(*columns, F.coalesce(own, "p").alias("p"))
+        return out
 
 
 def fit_suffix_tree(counts: DataFrame, min_gain: float = 12.0) -> SuffixTree:
@@ -205,24 +207,24 @@ def fit_suffix_tree(counts: DataFrame, min_gain: float = 12.0) -> SuffixTree:
     ``min_gain`` over the next shorter context, and so is every shorter context of a kept one. A
     context followed by k different bytes gives the shorter one's distribution the weight k + 1.
     """
-    level = counts.where("not is_word").select("key", "n")
-    table = level.select(F.lit(DEPTH).alias("length"), "key", "n")
-    for length in range(DEPTH - 1, -1, -1):
-        level = level.groupBy(_last_bytes("key", length + 1).alias("key")).agg(F.sum("n").alias("n"))
-        table = table.unionByName(level.select(F.lit(length).alias("length"), "key", "n"))
-    table = table.withColumn("context", F.shiftright("key", 8)).checkpoint()
-    totals = table.groupBy("length", "context").agg(
-        F.sum("n").alias("total"), (F.count(F.lit(1)) + 1).alias("weight")).checkpoint()
-    shares = table.join(totals, ["length", "context"]).select(
-        "length", "context", "key", "n", (F.col("n") / F.col("total")).alias("share")).checkpoint()
-    shorter = shares.select((F.col("length") + 1).alias("length"), F.col("key").alias("short_key"), F.col("share").alias("short_share"))
+    longest = counts.where("not is_word").select(F.lit(DEPTH).alias("length"), "key", "n")
+    shorter = (longest.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH - 1))).alias("length"), "key", "n")
+               .groupBy("length", F.expr("key & (shiftleft(1L, 8 * length + 8) - 1)").alias("key")).agg(F.sum("n").alias("n")))
+    nodes = longest.unionByName(shorter).groupBy("length", F.shiftright("key", 8).alias("context")).agg(
+        F.sum("n").alias("total"), (F.count(F.lit(1)) + 1).alias("weight"),
+        F.map_from_entries(F.collect_list(F.struct(_last_bytes("key", 1), "n"))).alias("followers")).checkpoint()
+    shares = nodes.select("length", "context", "total", F.explode("followers").alias("next", "n")).select(
+        "length", "context", "n", F.shiftleft("context", 8).bitwiseOR(F.col("next")).alias("key"),
+        (F.col("n") / F.col("total")).alias("share"))
+    short = shares.where(F.col("length") < DEPTH).select(
+        (F.col("length") + 1).alias("length"), F.col("key").alias("short_key"), F.col("share").alias("short_share"))
     gain = (shares.where("length > 0").withColumn("short_key", F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1")))
-            .join(shorter, ["length", "short_key"]).groupBy("length", "context")
+            .join(short, ["length", "short_key"]).groupBy("length", "context")
             .agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("short_share"))).alias("gain")))
     kept = gain.where(F.col("gain") >= min_gain).select("context", F.explode(F.sequence(F.lit(1), "length")).alias("length")).select(
         "length", F.col("context").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1")).alias("context")).distinct()
-    contexts = totals.join(kept, ["length", "context"], "left_semi").unionByName(totals.where("length = 0"))
-    return SuffixTree(table.drop("context"), contexts.checkpoint())
+    contexts = nodes.join(kept, ["length", "context"], "left_semi").unionByName(nodes.where("length = 0"))
+    return SuffixTree(contexts.checkpoint())
 
 
 def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -244,8 +246,8 @@ def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     words = counts.where("is_word").select("key", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = fit_suffix_tree(counts)
-    grams = most_frequent(counts.where("not is_word").select("key", "n"), common_grams).checkpoint()
-    known = tree.probabilities(grams).join(grams, "key").select("key", "n", F.log10("p").cast("float").alias("score")).toArrow()
+    grams = most_frequent(counts.where("not is_word").select("key", "n"), common_grams)
+    known = tree.probabilities(grams).select("key", "n", F.log10("p").cast("float").alias("score")).toArrow()
     known = known.sort_by([("n", "descending")])
     held = GramScores(known["key"].to_numpy(), known["score"].to_numpy())
     common = most_frequent(words, common_words).toArrow()
@@ -282,7 +284,7 @@ def score_language(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     rare = (rows.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) - below).alias("rare_score")))
     grams = rows.select("row", F.explode("grams").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times")).checkpoint()
-    p = broadcast_if_small(tree.probabilities(grams.select("key").distinct().checkpoint()).checkpoint())
+    p = broadcast_if_small(tree.probabilities(grams.select("key").distinct()).checkpoint())
     other = grams.join(p, "key").groupBy("row").agg(F.sum(F.col("times") * F.log10("p")).alias("other_score"))
     return rows.drop("rare", "grams").join(rare, "row", "left").join(other, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("known", F.lit(0))).alias("n_known"),

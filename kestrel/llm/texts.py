@@ -76,7 +76,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
     Reads ``df`` once, so pass a checkpointed table. Larger tables are joined by a shuffle.
     """
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.simpleString() in ("string", "binary")]
-    row = sum(texts, F.lit(16 * len(df.columns))).cast("bigint")
+    maps = [16 * F.greatest(F.size(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() == "map"]
+    row = sum(texts + maps, F.lit(16 * len(df.columns))).cast("bigint")
     return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df
 
 

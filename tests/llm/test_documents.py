@@ -384,6 +384,14 @@ def test_every_context_that_diverges_is_kept(docs):
     assert sizes[0] < sizes[1]
 
 
+def test_grams_are_looked_up_with_few_shuffles(docs):
+    counts = suffix_tree.corpus_counts(docs.select(F.col("text").cast("binary").alias("text"))).checkpoint()
+    grams = counts.where("not is_word").select("key", "n").checkpoint()
+    p = suffix_tree.fit_suffix_tree(counts).probabilities(grams)
+    assert p._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 6
+    assert p.count() == grams.count() and p.where("p > 0 and p < 1").count() == grams.count()
+
+
 def test_empty_tables(spark, docs, labelled):
     none = docs.limit(0)
     trees = quality_rules.train_quality_trees(none, labelled[1])
